@@ -90,3 +90,53 @@ def window_counts(kept: DataFrame, deduplicate: bool, seconds: int = 3600) -> Da
         counted.alias("count"), "sum_passengers", "raw", "distinct",
         (F.col("raw") - F.col("distinct")).alias("dropped"),
     )
+
+
+def flag_repeats_within(
+    kept: DataFrame,
+    horizon_seconds: int,
+    keys: tuple[str, ...] = ("ride_id", "ride_status"),
+    time: str = "publish_time",
+    tiebreak: str = "message_id",
+) -> DataFrame:
+    """Add ``repeat``: an earlier record (by ``time``, ``tiebreak``) of the same
+    keys was published at most ``horizon`` before this one.
+
+    Time is cut into buckets one horizon wide.  A record repeats when it is
+    not the first of its bucket (every earlier record in the bucket is within
+    the horizon), or when the latest record of the previous bucket is within
+    the horizon.  Both facts come from one small aggregate per key and
+    bucket, joined back to the records; a hot ride is split by bucket and
+    its aggregate is combined map-side, so no task gathers a key's history.
+    NULL keys match each other.
+    """
+    width = int(horizon_seconds) * 1_000_000
+    micros = F.unix_micros(F.col(time))
+    bucketed = kept.withColumn("_bucket", F.floor(micros / F.lit(width)).cast("bigint"))
+    per_bucket = bucketed.groupBy(*keys, "_bucket").agg(
+        F.min(F.struct(F.col(time).alias("t"), F.col(tiebreak).alias("i"))).alias("_first"),
+        F.max(time).alias("_last"),
+    )
+    prev = per_bucket.select(
+        *[F.col(k).alias(f"_p_{k}") for k in keys],
+        (F.col("_bucket") + 1).alias("_p_bucket"),
+        F.col("_last").alias("_prev_last"),
+    )
+    ref = per_bucket.join(
+        prev,
+        [F.col(k).eqNullSafe(F.col(f"_p_{k}")) for k in keys]
+        + [F.col("_bucket") == F.col("_p_bucket")],
+        "left",
+    ).select(*[F.col(k).alias(f"_r_{k}") for k in keys], F.col("_bucket").alias("_r_bucket"),
+             "_first", "_prev_last")
+    joined = bucketed.join(
+        ref,
+        [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
+        + [F.col("_bucket") == F.col("_r_bucket")],
+        "inner",
+    )
+    is_first = (F.col(time) == F.col("_first.t")) & (F.col(tiebreak) == F.col("_first.i"))
+    near_prev = F.coalesce(
+        F.unix_micros(F.col(time)) - F.unix_micros(F.col("_prev_last")) <= F.lit(width), F.lit(False)
+    )
+    return joined.select(*kept.columns, (~is_first | near_prev).alias("repeat"))

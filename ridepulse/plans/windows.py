@@ -46,3 +46,116 @@ def duplicates_dropped(spark: SparkSession, folder: str, window_seconds: int = 3
     """Per window and status: kept records, distinct rides and the difference."""
     counts = W.window_counts(kept_records(spark, folder, subscription), True, window_seconds)
     return counts.select("window_start", "window_end", "ride_status", "raw", "distinct", "dropped")
+
+
+def hourly_ride_summary(spark: SparkSession, folder: str, deduplicate: bool = True,
+                        window_seconds: int = 3600, subscription: str = LIVE) -> DataFrame:
+    """Per window: trips started, trips ended and passengers carried, side by side."""
+    counts = W.window_counts(kept_records(spark, folder, subscription), deduplicate, window_seconds)
+    pickup = F.col("ride_status") == F.lit("pickup")
+    dropoff = F.col("ride_status") == F.lit("dropoff")
+    return counts.groupBy("window_start", "window_end").agg(
+        F.coalesce(F.sum(F.when(pickup, F.col("count"))), F.lit(0)).cast("bigint").alias("pickups"),
+        F.coalesce(F.sum(F.when(dropoff, F.col("count"))), F.lit(0)).cast("bigint").alias("dropoffs"),
+        F.sum(F.when(pickup, F.col("sum_passengers"))).cast("bigint").alias("passengers"),
+    )
+
+
+def daily_ride_summary(spark: SparkSession, folder: str, subscription: str = LIVE) -> DataFrame:
+    """Per UTC day: the deduplicated hourly figures summed, and the hours with rows."""
+    hourly = hourly_ride_summary(spark, folder, True, 3600, subscription)
+    day = F.to_date(F.col("window_start")).alias("day")
+    return hourly.groupBy(day).agg(
+        F.sum("pickups").cast("bigint").alias("pickups"),
+        F.sum("dropoffs").cast("bigint").alias("dropoffs"),
+        F.sum("passengers").cast("bigint").alias("passengers"),
+        F.count(F.lit(1)).alias("hours"),
+    )
+
+
+def _event_time_groups(spark: SparkSession, folder: str, grace_seconds: float,
+                       window_seconds: int, subscription: str) -> DataFrame:
+    """Rides per payload-time window and status, late records excluded."""
+    kept = kept_records(spark, folder, subscription).where(F.col("timestamp").isNotNull())
+    windowed = W.with_window(kept, window_seconds, time="timestamp")
+    deadline = F.col(f"{W.WINDOW}.end") + F.make_dt_interval(secs=F.lit(float(grace_seconds)))
+    on_time = windowed.where(F.col("publish_time") < deadline)
+    return W.ride_groups(on_time, order=("timestamp", "publish_time", "message_id"))
+
+
+def event_time_window_counts(spark: SparkSession, folder: str, grace_seconds: float = 20,
+                             window_seconds: int = 3600, subscription: str = LIVE) -> DataFrame:
+    """Rides per payload-time window and status, counting records published no
+    later than the grace period after the window ends."""
+    groups = _event_time_groups(spark, folder, grace_seconds, window_seconds, subscription)
+    counts = groups.groupBy(W.WINDOW, "ride_status").agg(F.count(F.lit(1)).alias("count"))
+    return counts.select("ride_status", "count", *W.bounds())
+
+
+def event_time_late_records(spark: SparkSession, folder: str, grace_seconds: float = 20,
+                            window_seconds: int = 3600, subscription: str = LIVE) -> DataFrame:
+    """Per payload-time window and status, the kept records dropped as late."""
+    kept = kept_records(spark, folder, subscription).where(F.col("timestamp").isNotNull())
+    windowed = W.with_window(kept, window_seconds, time="timestamp")
+    deadline = F.col(f"{W.WINDOW}.end") + F.make_dt_interval(secs=F.lit(float(grace_seconds)))
+    late = windowed.where(F.col("publish_time") >= deadline)
+    counts = late.groupBy(W.WINDOW, "ride_status").agg(F.count(F.lit(1)).alias("late_records"))
+    return counts.select(*W.bounds(), "ride_status", "late_records")
+
+
+def event_time_passenger_sum(spark: SparkSession, folder: str, grace_seconds: float = 20,
+                             window_seconds: int = 3600, subscription: str = LIVE) -> DataFrame:
+    """Passengers of the first pickup record of each ride per payload-time window."""
+    groups = _event_time_groups(spark, folder, grace_seconds, window_seconds, subscription)
+    pickups = groups.where(F.col("ride_status") == F.lit("pickup"))
+    sums = pickups.groupBy(W.WINDOW).agg(F.sum("passenger_count").cast("bigint").alias("sum_passengers"))
+    return sums.select("sum_passengers", *W.bounds())
+
+
+def duplicate_groups(spark: SparkSession, folder: str, window_seconds: int = 3600,
+                     subscription: str = LIVE) -> DataFrame:
+    """Groups that deduplication collapses (two or more records), flagging those
+    whose copies disagree on passengers."""
+    windowed = W.with_window(kept_records(spark, folder, subscription), window_seconds)
+    first = F.min(F.struct("publish_time", "message_id"))["message_id"]
+    groups = windowed.groupBy(W.WINDOW, "ride_status", "ride_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        first.alias("first_message_id"),
+        F.count_distinct("passenger_count").alias("passenger_values"),
+    )
+    return groups.where(F.col("copies") >= 2).select(
+        F.col("window.start").alias("window_start"), "ride_status", "ride_id", "copies",
+        "first_message_id", "passenger_values",
+        (F.col("passenger_values") > 1).alias("conflicting"),
+    )
+
+
+def approx_dedup_counts(spark: SparkSession, folder: str, window_seconds: int = 3600,
+                        subscription: str = LIVE) -> DataFrame:
+    """Rides per window and status, remembering each ride by a 64-bit fingerprint
+    instead of its id text.
+
+    A fingerprint collision can only make a new ride look already seen, so
+    the count never exceeds the exact one; with 64-bit fingerprints the
+    shortfall is negligible.  The set of fingerprints is several times
+    smaller than the set of ids, which is what bounds streaming state.
+    """
+    kept = kept_records(spark, folder, subscription)
+    prints = W.with_window(kept, window_seconds).select(
+        W.WINDOW, "ride_status", F.xxhash64("ride_id").alias("ride_print")
+    )
+    counts = prints.groupBy(W.WINDOW, "ride_status").agg(F.count_distinct("ride_print").alias("count"))
+    return counts.select("ride_status", "count", *W.bounds())
+
+
+def dedup_across_windows(spark: SparkSession, folder: str, horizon_seconds: int = 3600,
+                         window_seconds: int = 3600, subscription: str = LIVE) -> DataFrame:
+    """Per publish window and status: records that are not repeats of the same
+    ride and status published at most ``horizon`` earlier, and the repeats."""
+    kept = kept_records(spark, folder, subscription)
+    flagged = W.flag_repeats_within(kept, horizon_seconds)
+    counts = W.with_window(flagged, window_seconds).groupBy(W.WINDOW, "ride_status").agg(
+        F.count_if(~F.col("repeat")).alias("count"),
+        F.count_if(F.col("repeat")).alias("dropped"),
+    )
+    return counts.where(F.col("count") > 0).select("ride_status", *W.bounds(), "count", "dropped")

@@ -1,0 +1,66 @@
+"""A versioned lookup table merged by key, one version per micro-batch.
+
+Each merge writes a complete new version under ``<path>/_versions/`` and then
+replaces the small pointer file ``<path>/_current`` naming the batch id and
+the version folder.  Readers follow the pointer, so they see either the old
+or the new version, never a partial one.  A replayed batch finds its id in
+the pointer (or a later one) and changes nothing.  Versions from attempts
+that crashed before the pointer moved are left in place, never deleted.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from typing import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ridepulse.sinks.tables import _exists, _fs
+
+
+def _pointer(path: str) -> dict | None:
+    fs, root = _fs(path)
+    pointer = f"{root}/_current"
+    if not _exists(fs, pointer):
+        return None
+    with fs.open_input_stream(pointer) as src:
+        return json.loads(src.read().decode())
+
+
+def current_version(path: str) -> int | None:
+    """Batch id of the live version, None before the first merge."""
+    pointer = _pointer(path)
+    return None if pointer is None else pointer["batch_id"]
+
+
+def read_lookup(spark: SparkSession, path: str) -> DataFrame | None:
+    """The live version of the table, None before the first merge."""
+    pointer = _pointer(path)
+    if pointer is None:
+        return None
+    return spark.read.parquet(f"{path}/_versions/{pointer['version']}")
+
+
+def merge_batch(
+    spark: SparkSession,
+    path: str,
+    batch_id: int,
+    updates: DataFrame,
+    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+) -> bool:
+    """Write ``merge(current, updates)`` as the version of ``batch_id``.
+
+    Returns False when the batch was merged before.
+    """
+    version = current_version(path)
+    if version is not None and version >= batch_id:
+        return False
+    folder = f"{batch_id}-{uuid.uuid4().hex}"
+    merge(read_lookup(spark, path), updates).write.parquet(f"{path}/_versions/{folder}")
+    fs, root = _fs(path)
+    tmp = f"{root}/_current.{folder}"
+    with fs.open_output_stream(tmp) as out:
+        out.write(json.dumps({"batch_id": batch_id, "version": folder}).encode())
+    fs.move(tmp, f"{root}/_current")
+    return True
