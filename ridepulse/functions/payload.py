@@ -31,6 +31,7 @@ import json
 import math
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -163,7 +164,12 @@ def _exact_tier(data: pd.Series) -> pd.DataFrame:
     for name in ("point_idx_int", "passenger_count_int"):
         frame[name] = frame[name].astype("Int64")
     for name in DOUBLE_KEYS:
-        frame[name] = frame[name].astype("float64")
+        # A masked array keeps NaN as a value; a plain float column would
+        # turn it into NULL on the way to Arrow.
+        values = columns[name]
+        mask = np.array([v is None for v in values], dtype=bool)
+        data = np.array([0.0 if v is None else v for v in values], dtype="float64")
+        frame[name] = pd.arrays.FloatingArray(data, mask)
     return frame
 
 
