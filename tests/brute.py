@@ -145,3 +145,33 @@ def rejects(folder: str, subscription: str = "rides-live"):
         for mid, (pt, verdict, missing, _, _) in decoded(folder, subscription).items()
         if verdict is not None
     ]
+
+
+def event_time_counts(folder: str, grace: float = 20, pickups_only: bool = False):
+    groups = defaultdict(list)
+    for mid, (pt, rec) in kept(folder).items():
+        ts = rec["timestamp"]
+        if ts is None or (pickups_only and rec["ride_status"] != "pickup"):
+            continue
+        ws = window_start(ts)
+        if pt < ws + timedelta(hours=1) + timedelta(seconds=grace):
+            groups[(ws, rec["ride_status"])].append((ts, pt, mid, rec))
+    out = {}
+    for key, recs in groups.items():
+        firsts = {}
+        for ts, pt, mid, rec in sorted(recs, key=lambda r: (r[0], r[1], r[2])):
+            firsts.setdefault(rec["ride_id"], rec)
+        out[key] = list(firsts.values())
+    return out
+
+
+def hourly(folder: str):
+    counts = {(r[2], r[0]): r[1] for r in status_counts(folder, True)}
+    sums = {r[1]: r[0] for r in passenger_sum(folder, True)}
+    hours = {ws for ws, _ in counts}
+    return [(ws, ws + timedelta(hours=1), counts.get((ws, "pickup"), 0), counts.get((ws, "dropoff"), 0),
+             sums.get(ws)) for ws in hours]
+
+
+def verdicts(folder: str, subscription: str = "rides-live"):
+    return decoded(folder, subscription)

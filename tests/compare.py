@@ -36,9 +36,9 @@ def rows_of(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def spark_rows(df) -> list[tuple]:
-    pdf = df.toPandas()
-    pdf = pdf.astype(object).where(pdf.notna(), None)
-    return rows_of(pdf, list(df.columns))
+    """Collected rows, normalised like `rows_of` (NaN stays distinct from NULL)."""
+    rows = [tuple(_norm(v) for v in row) for row in df.collect()]
+    return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
 def _close(a, e) -> bool:
