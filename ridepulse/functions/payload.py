@@ -77,12 +77,14 @@ _VARIANT_INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 # A text that is a whole integer and nothing else.
 INTEGER_TEXT = r"^-?[0-9]+$"
 # An ISO-8601 date-time: date, then optionally a time (optional seconds and
-# fraction) with an optional offset.  Groups: 1 date, 2 time, 3 offset.
+# fraction) with an optional offset.
 ISO_DATETIME = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
     r"(?:[T ]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?)"
     r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?$"
 )
+# The end of a valid date-time that carries its offset.
+_ENDS_WITH_OFFSET = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 
 # ---------------------------------------------------------------- exact tier
@@ -180,41 +182,44 @@ exact_tier_udf = F.pandas_udf(_exact_tier, returnType=RAW_SCHEMA)
 
 
 # ----------------------------------------------------------------- fast tier
-def _vget(wrapped: Column, key: str) -> Column:
-    return F.try_variant_get(wrapped, f"$[0].{key}", "variant")
+ALL_KEYS = REQUIRED_KEYS + tuple(k for k in STRING_KEYS + INTEGER_KEYS + DOUBLE_KEYS if k not in REQUIRED_KEYS)
+# The object's keys as Variant fields: NULL when absent, a Variant null when JSON null.
+_OBJECT_FIELDS = "struct<" + ", ".join(f"`{k}`: variant" for k in ALL_KEYS) + ">"
 
 
 def _kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def _fast_tier(wrapped: Column) -> dict[str, Column]:
-    """Raw fields from a strictly parsed ``[payload]`` Variant."""
+def object_fields(wrapped: Column) -> Column:
+    """The payload object's keys as a struct of Variants (one lookup per row)."""
+    return F.try_variant_get(wrapped, "$[0]", _OBJECT_FIELDS)
+
+
+def fast_fields(obj: Column) -> dict[str, Column]:
+    """Raw fields from the struct made by `object_fields`."""
     fields = {"is_object": F.lit(True)}
     missing = F.lit(None).cast("string")
     for key in reversed(REQUIRED_KEYS):
-        missing = F.when(_vget(wrapped, key).isNull(), F.lit(key)).otherwise(missing)
+        missing = F.when(obj[key].isNull(), F.lit(key)).otherwise(missing)
     fields["missing_field"] = missing
 
     def text_of(key: str) -> Column:
-        v = _vget(wrapped, key)
-        return F.when(_kind(v) == "STRING", F.variant_get(v, "$", "string"))
+        return F.when(_kind(obj[key]) == "STRING", F.variant_get(obj[key], "$", "string"))
 
     for key in STRING_KEYS:
         fields[key] = text_of(key)
     fields["ts_text"] = text_of("timestamp")
     for key in INTEGER_KEYS:
-        v = _vget(wrapped, key)
         fields[f"{key}_int"] = F.when(
-            _kind(v).isin(*_VARIANT_INT_TYPES), F.variant_get(v, "$", "bigint")
+            _kind(obj[key]).isin(*_VARIANT_INT_TYPES), F.variant_get(obj[key], "$", "bigint")
         )
         fields[f"{key}_text"] = text_of(key)
     for key in DOUBLE_KEYS:
-        v = _vget(wrapped, key)
-        k = _kind(v)
+        k = _kind(obj[key])
         fields[key] = F.when(
             k.isin(*_VARIANT_INT_TYPES, "DOUBLE", "FLOAT") | k.startswith("DECIMAL"),
-            F.variant_get(v, "$", "double"),
+            F.variant_get(obj[key], "$", "double"),
         )
     return fields
 
@@ -232,25 +237,20 @@ def wrapped_payload(data: Column) -> Column:
 
 def fast_decided(wrapped: Column) -> Column:
     """True when the fast tier's verdict is final (exactly one object parsed)."""
-    return (
-        wrapped.isNotNull()
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.coalesce(
+        wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull(), F.lit(False)
     )
 
 
-def raw_decode(data: Column, wrapped: Column) -> dict[str, Column]:
-    """The `RAW_SCHEMA` fields of a payload, each taken from the deciding tier.
+def exact_fields(data: Column, decided: Column) -> Column:
+    """The exact tier's struct; NULL input (and output) for rows already decided."""
+    return exact_tier_udf(F.when(~decided, data))
 
-    ``wrapped`` must reference a column computed beforehand by
-    `wrapped_payload`, so the strict parse runs once per row.  Fields are
-    separate expressions, so a query that needs few of them computes few.
-    """
-    decided = F.coalesce(fast_decided(wrapped), F.lit(False))
-    exact = exact_tier_udf(F.when(~decided, data))
-    fast = _fast_tier(wrapped)
-    return {
-        name: F.when(decided, fast[name]).otherwise(exact[name]) for name in RAW_FIELDS
-    }
+
+def raw_fields(decided: Column, obj: Column, exact: Column) -> dict[str, Column]:
+    """Each `RAW_SCHEMA` field from the deciding tier."""
+    fast = fast_fields(obj)
+    return {name: F.when(decided, fast[name]).otherwise(exact[name]) for name in RAW_FIELDS}
 
 
 # ------------------------------------------------------------- value rules
@@ -267,13 +267,11 @@ def utc_timestamp(text: Column) -> Column:
 
     The result does not depend on the session time zone.
     """
-    pattern = F.lit(ISO_DATETIME)
-    time = F.regexp_extract(text, ISO_DATETIME, 2)
-    offset = F.regexp_extract(text, ISO_DATETIME, 3)
-    normalized = F.concat(
-        F.regexp_extract(text, ISO_DATETIME, 1),
-        F.lit("T"),
-        F.when(time == "", F.lit("00:00:00")).otherwise(time),
-        F.when(offset == "", F.lit("Z")).otherwise(offset),
+    date_only = F.length(text) == 10
+    zoned = F.regexp_like(text, F.lit(_ENDS_WITH_OFFSET)) & ~date_only
+    normalized = (
+        F.when(date_only, F.concat(text, F.lit("T00:00:00Z")))
+        .when(zoned, text)
+        .otherwise(F.concat(text, F.lit("Z")))
     )
-    return F.when(F.regexp_like(text, pattern), normalized.try_cast("timestamp"))
+    return F.when(F.regexp_like(text, F.lit(ISO_DATETIME)), normalized.try_cast("timestamp"))

@@ -46,31 +46,48 @@ def decode(messages: DataFrame, data: str = "data") -> DataFrame:
     ``passenger_count``, ``point_idx``, ``latitude``, ``longitude``,
     ``meter_reading``, ``meter_increment`` and ``passenger_count_is_text``
     (the count came as a string holding an integer).
+
+    The work is staged in projections whose intermediate columns are each
+    used several times, so the optimizer keeps them apart and every parse
+    and lookup runs once per row; unused fields are pruned away.
     """
-    wrapped = messages.withColumn("_wrapped", P.wrapped_payload(F.col(data)))
-    raw = P.raw_decode(F.col(data), F.col("_wrapped"))
-    is_object = F.coalesce(raw["is_object"], F.lit(False))
-    missing = F.when(is_object, raw["missing_field"])
-    pc_text = raw["passenger_count_text"]
+    columns = list(messages.columns)
+    staged = messages.withColumn("_wrapped", P.wrapped_payload(F.col(data)))
+    staged = staged.select(
+        *columns,
+        P.fast_decided(F.col("_wrapped")).alias("_decided"),
+        P.object_fields(F.col("_wrapped")).alias("_obj"),
+    )
+    staged = staged.select(
+        *columns, "_decided", "_obj", P.exact_fields(F.col(data), F.col("_decided")).alias("_exact")
+    )
+    raw = P.raw_fields(F.col("_decided"), F.col("_obj"), F.col("_exact"))
+    staged = staged.select(*columns, *[raw[name].alias(f"_r_{name}") for name in P.RAW_FIELDS])
+    r = {name: F.col(f"_r_{name}") for name in P.RAW_FIELDS}
+    is_object = F.coalesce(r["is_object"], F.lit(False))
+    missing = F.when(is_object, r["missing_field"])
     reason = (
         F.when(~is_object, F.lit(NOT_JSON))
         .when(missing.isNotNull(), F.lit(MISSING_FIELD))
         .otherwise(F.lit(None).cast("string"))
     )
-    columns = [c for c in messages.columns]
-    decoded = wrapped.select(
+    staged = staged.select(*columns, is_object.alias("is_object"), reason.alias("reason"),
+                           missing.alias("missing_field"), *[r[n] for n in P.RAW_FIELDS if n not in
+                                                              ("is_object", "missing_field")])
+    pc_text = F.col("_r_passenger_count_text")
+    decoded = staged.select(
         *columns,
-        is_object.alias("is_object"),
-        reason.isNull().alias("accepted"),
-        reason.alias("reason"),
-        missing.alias("missing_field"),
-        raw["ride_id"].alias("ride_id"),
-        P.utc_timestamp(raw["ts_text"]).alias("timestamp"),
-        raw["ride_status"].alias("ride_status"),
-        P.integer_value(raw["passenger_count_int"], pc_text).alias("passenger_count"),
-        F.regexp_like(pc_text, F.lit(P.INTEGER_TEXT)).alias("passenger_count_is_text"),
-        P.integer_value(raw["point_idx_int"], raw["point_idx_text"]).alias("point_idx"),
-        *[raw[k].alias(k) for k in P.DOUBLE_KEYS],
+        "is_object",
+        F.col("reason").isNull().alias("accepted"),
+        "reason",
+        "missing_field",
+        F.col("_r_ride_id").alias("ride_id"),
+        P.utc_timestamp(F.col("_r_ts_text")).alias("timestamp"),
+        F.col("_r_ride_status").alias("ride_status"),
+        P.integer_value(F.col("_r_passenger_count_int"), pc_text).alias("passenger_count"),
+        F.coalesce(F.regexp_like(pc_text, F.lit(P.INTEGER_TEXT)), F.lit(False)).alias("passenger_count_is_text"),
+        P.integer_value(F.col("_r_point_idx_int"), F.col("_r_point_idx_text")).alias("point_idx"),
+        *[F.col(f"_r_{k}").alias(k) for k in P.DOUBLE_KEYS],
     )
     # The metrics node keeps later filters on decoded columns above the
     # decode: pushed below it, they would inline the parse many times over.

@@ -11,6 +11,7 @@ from ridepulse.operators import decode as D
 from ridepulse.operators import records as R
 from ridepulse.operators import windows as W
 from ridepulse.plans.feed import decoded, distinct_messages, kept_records
+from ridepulse.sinks.tables import append
 from ridepulse.sources import messages as M
 
 REJECT_COLUMNS = ("message_id", "publish_time", "subscription", "data", "reason", "missing_field")
@@ -83,10 +84,19 @@ def raw_feed_export(spark: SparkSession, folder: str, subscription: str = M.LIVE
 
 def export_feed(spark: SparkSession, folder: str, table: str, dead_letter: str,
                 subscription: str = M.LIVE) -> None:
-    """Write the exploration table and the dead-letter output (Parquet, append)."""
-    dec = decoded(spark, folder, subscription)
-    distinct_messages(export_rows(dec)).write.mode("append").parquet(table)
-    distinct_messages(dead_letters(dec)).write.mode("append").parquet(dead_letter)
+    """Write the exploration table and the dead-letter output (Parquet, append).
+
+    Each output decodes the feed on its own: a second parse costs less than
+    materialising the whole decoded feed with its payload bytes in between.
+    """
+    distinct_messages(export_rows(decoded(spark, folder, subscription))).write.mode("append").parquet(table)
+    distinct_messages(dead_letters(decoded(spark, folder, subscription))).write.mode("append").parquet(dead_letter)
+
+
+def write_rejects(spark: SparkSession, folder: str, quarantine: str, subscription: str = M.LIVE) -> None:
+    """Append every rejected message, with reason and missing key, to an
+    existing quarantine table."""
+    append(quarantine_rejects(spark, folder, subscription), quarantine)
 
 
 def skip_backlog(spark: SparkSession, folder: str, start_at: datetime | str,

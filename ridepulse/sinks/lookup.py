@@ -1,11 +1,12 @@
 """A versioned lookup table merged by key, one version per micro-batch.
 
 Each merge writes a complete new version under ``<path>/_versions/`` and then
-replaces the small pointer file ``<path>/_current`` naming the batch id and
-the version folder.  Readers follow the pointer, so they see either the old
-or the new version, never a partial one.  A replayed batch finds its id in
-the pointer (or a later one) and changes nothing.  Versions from attempts
-that crashed before the pointer moved are left in place, never deleted.
+adds a small pointer file ``<path>/_pointers/<batch_id>.json`` naming it.
+Readers follow the pointer of the highest batch id, so they see either the
+old or the new version, never a partial one.  A replayed batch finds a
+pointer for its id (or a later one) and changes nothing.  Nothing is
+overwritten or deleted: versions from attempts that crashed before their
+pointer was written stay in place, unreferenced.
 """
 
 from __future__ import annotations
@@ -14,17 +15,20 @@ import json
 import uuid
 from typing import Callable
 
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
-from ridepulse.sinks.tables import _exists, _fs
+from ridepulse.sinks.tables import _fs
 
 
 def _pointer(path: str) -> dict | None:
     fs, root = _fs(path)
-    pointer = f"{root}/_current"
-    if not _exists(fs, pointer):
+    selector = pafs.FileSelector(f"{root}/_pointers", allow_not_found=True)
+    ids = [int(i.base_name.split(".")[0]) for i in fs.get_file_info(selector)
+           if i.type == pafs.FileType.File and i.base_name.endswith(".json")]
+    if not ids:
         return None
-    with fs.open_input_stream(pointer) as src:
+    with fs.open_input_stream(f"{root}/_pointers/{max(ids)}.json") as src:
         return json.loads(src.read().decode())
 
 
@@ -59,8 +63,9 @@ def merge_batch(
     folder = f"{batch_id}-{uuid.uuid4().hex}"
     merge(read_lookup(spark, path), updates).write.parquet(f"{path}/_versions/{folder}")
     fs, root = _fs(path)
-    tmp = f"{root}/_current.{folder}"
-    with fs.open_output_stream(tmp) as out:
+    fs.create_dir(f"{root}/_pointers", recursive=True)
+    staged = f"{root}/_pointers/_{folder}"
+    with fs.open_output_stream(staged) as out:
         out.write(json.dumps({"batch_id": batch_id, "version": folder}).encode())
-    fs.move(tmp, f"{root}/_current")
+    fs.move(staged, f"{root}/_pointers/{batch_id}.json")
     return True

@@ -63,6 +63,10 @@ CASES = {
     "no_offset": (good(timestamp="2020-01-19T14:50:56"), None, None,
                   {"timestamp": datetime(2020, 1, 19, 14, 50, 56)}),
     "other_format": (good(timestamp="01/19/2020 14:50"), None, None, {"timestamp": None}),
+    "date_only": (good(timestamp="2020-01-19"), None, None, {"timestamp": datetime(2020, 1, 19)}),
+    "space_and_compact_offset": (good(timestamp="2020-01-19 20:20:56+0530"), None, None,
+                                 {"timestamp": datetime(2020, 1, 19, 14, 50, 56)}),
+    "empty_time": (good(timestamp=""), None, None, {"timestamp": None}),
     "status_kept_as_is": (good(ride_status=" Pickup​"), None, None, {"ride_status": " Pickup​"}),
     "numeric_status": (good(ride_status=3), None, None, {"ride_status": None}),
     "boolean_count": (good(passenger_count=True), None, None, {"passenger_count": None}),
