@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.functions.timecols import seconds_between
+from ridepulse.functions.timecols import seconds_between, window_start
 from ridepulse.operators import windows as W
 from ridepulse.plans.profile import lag_distribution
 from ridepulse.sources.tables import read_table
@@ -113,10 +113,11 @@ def audit_reconcile(spark: SparkSession, folder: str, window_seconds: int = 3600
 def audit_lag(spark: SparkSession, folder: str, window_seconds: int = 3600) -> DataFrame:
     """Per hour of processing, the exact distribution of ``processed - timestamp``."""
     rows = read_table(spark, folder, ARCHIVE).where(F.col("timestamp").isNotNull())
-    lags = rows.withColumn("lag_s", seconds_between(F.col("processed"), F.col("timestamp")))
-    dist = lag_distribution(lags, [W.window_of("processed", window_seconds).alias("w")])
-    return dist.select(F.col("w.start").alias("window_start"), "n", "min_lag_s", "max_lag_s",
-                       "median_lag_s", "p99_lag_s")
+    lags = rows.select(
+        window_start(F.col("processed"), window_seconds).alias("window_start"),
+        seconds_between(F.col("processed"), F.col("timestamp")).alias("lag_s"),
+    )
+    return lag_distribution(lags, "window_start")
 
 
 def archive_window_counts(spark: SparkSession, folder: str, deduplicate: bool = False,

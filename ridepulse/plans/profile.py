@@ -10,6 +10,7 @@ from ridepulse.functions.timecols import seconds_between, window_start
 from ridepulse.operators import decode as D
 from ridepulse.operators import records as R
 from ridepulse.operators import windows as W
+from ridepulse.operators.quantiles import exact_percentiles
 from ridepulse.plans.feed import decoded, distinct_messages, kept_records
 from ridepulse.sources import messages as M
 
@@ -127,24 +128,25 @@ def late_publications(spark: SparkSession, folder: str, window_seconds: int = 36
     )
 
 
-def lag_distribution(df: DataFrame, keys: list[Column], lag: str = "lag_s") -> DataFrame:
-    """n, min, max and exact median and p99 (linear interpolation) per key."""
-    return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(lag).alias("min_lag_s"),
-        F.max(lag).alias("max_lag_s"),
-        F.percentile(F.col(lag), F.lit(0.5)).alias("median_lag_s"),
-        F.percentile(F.col(lag), F.lit(0.99)).alias("p99_lag_s"),
+def lag_distribution(df: DataFrame, key: str, lag: str = "lag_s") -> DataFrame:
+    """n, min, max and exact median and p99 (linear interpolation) per key.
+
+    The percentiles come from a distributed rank search, so a busy window
+    is never gathered in one task.
+    """
+    basic = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"), F.min(lag).alias("min_lag_s"), F.max(lag).alias("max_lag_s")
     )
+    quantiles = exact_percentiles(df, [key], lag, {"median_lag_s": 0.5, "p99_lag_s": 0.99})
+    return basic.join(quantiles, key).select(key, "n", "min_lag_s", "max_lag_s", "median_lag_s", "p99_lag_s")
 
 
 def publish_lag_summary(spark: SparkSession, folder: str, window_seconds: int = 3600,
                         subscription: str = M.LIVE) -> DataFrame:
     """Per publish hour, the exact distribution of publish lag of kept records."""
-    lags = _lags(spark, folder, subscription)
-    dist = lag_distribution(lags, [W.window_of("publish_time", window_seconds).alias("w")])
-    return dist.select(F.col("w.start").alias("window_start"), "n", "min_lag_s", "max_lag_s",
-                       "median_lag_s", "p99_lag_s")
+    lags = _lags(spark, folder, subscription).withColumn(
+        "window_start", window_start(F.col("publish_time"), window_seconds))
+    return lag_distribution(lags, "window_start")
 
 
 def approx_lag_quantiles(spark: SparkSession, folder: str, window_seconds: int = 3600,
