@@ -26,3 +26,24 @@ def window_end(time: Column, seconds: int) -> Column:
 def plus_seconds(time: Column, seconds: float) -> Column:
     """``time`` shifted by a number of seconds."""
     return F.timestamp_micros(F.unix_micros(time) + F.lit(int(round(seconds * 1_000_000))))
+
+
+def instant(value) -> Column:
+    """A fixed instant as a timestamp column, independent of the session time zone.
+
+    Accepts an aware ``datetime``, a naive one (read as UTC) or ISO-8601 text
+    (no offset means UTC).
+    """
+    from datetime import datetime, timezone
+
+    from ridepulse.functions.payload import utc_timestamp
+
+    if isinstance(value, datetime):
+        aware = value if value.tzinfo is not None else value.replace(tzinfo=timezone.utc)
+        return F.lit(aware)
+    return utc_timestamp(F.lit(str(value)))
+
+
+def utc_day(time: Column) -> Column:
+    """UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int"))

@@ -48,9 +48,8 @@ def interval_join(
         return events.join(F.broadcast(iv), cond, "inner").select(*out)
 
     width = int(bucket_seconds) * 1_000_000
-    bounds = events.agg(F.min(time).alias("lo"), F.max(time).alias("hi")).first()
-    lo = F.lit(bounds["lo"]).cast("timestamp")
-    hi = F.lit(bounds["hi"]).cast("timestamp")
+    span = events.agg(F.min(time).alias("lo"), F.max(time).alias("hi"))
+    lo, hi = span.select("lo").scalar(), span.select("hi").scalar()
     first = F.floor(F.unix_micros(F.coalesce("_iv_start", lo)) / width).cast("bigint")
     last = F.floor(F.unix_micros(F.coalesce("_iv_end", hi)) / width).cast("bigint")
     iv_buckets = iv.where(first <= last).withColumn("_bucket", F.explode(F.sequence(first, last)))

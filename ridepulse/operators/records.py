@@ -7,6 +7,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridepulse.functions.timecols import instant
+
 # Status values the job counts; matched exactly (case, spaces and invisible
 # characters matter).
 KEPT_STATUSES = ("pickup", "dropoff")
@@ -39,7 +41,7 @@ def processing_stamp(clock: datetime | str | None = None) -> Column:
     ``clock`` fixes the instant (for reproducible runs); by default the
     current time of the query is used.
     """
-    now = F.current_timestamp() if clock is None else F.lit(clock).cast("timestamp")
+    now = F.current_timestamp() if clock is None else instant(clock)
     return F.date_trunc("second", now)
 
 

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.functions.timecols import seconds_between, window_start
+from ridepulse.functions.timecols import instant, seconds_between, window_start
 from ridepulse.operators import windows as W
 from ridepulse.plans.profile import lag_distribution
 from ridepulse.sources.tables import read_table
@@ -23,7 +23,7 @@ DEFAULT_HI = "2026-02-24 08:00:00"
 
 
 def _ts(value: datetime | str) -> Column:
-    return F.lit(value).cast("timestamp")
+    return instant(value)
 
 
 def distinct_with_null(col: str) -> Column:

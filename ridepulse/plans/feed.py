@@ -41,7 +41,3 @@ def kept_records(df_or_spark, folder: str | None = None, subscription: str = M.L
 def distinct_messages(df: DataFrame) -> DataFrame:
     """Collapse copies of a single-subscription frame by message id."""
     return M.one_per_message(df)
-
-
-def hour(col: str = "publish_time", seconds: int = 3600):
-    return F.window(F.col(col), f"{int(seconds)} seconds")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridepulse.functions.timecols import instant
 from ridepulse.operators import decode as D
 from ridepulse.operators.joins import interval_join
 from ridepulse.operators.records import is_kept
@@ -18,6 +19,7 @@ STATUS_COUNTS = "status_counts"
 def overlapping_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of launches reading one subscription during overlapping periods."""
     runs = read_table(spark, folder, RUNS).select("run_id", "subscription", "started_at", "stopped_at")
+    end_of_time = instant("9999-12-31T00:00:00Z")
     a = runs.alias("a")
     b = runs.alias("b")
     start = F.greatest(F.col("a.started_at"), F.col("b.started_at"))
@@ -26,8 +28,8 @@ def overlapping_runs(spark: SparkSession, folder: str) -> DataFrame:
         b,
         (F.col("a.subscription") == F.col("b.subscription"))
         & (F.col("a.run_id") < F.col("b.run_id"))
-        & (F.col("a.started_at") < F.coalesce(F.col("b.stopped_at"), F.lit("9999-12-31").cast("timestamp")))
-        & (F.col("b.started_at") < F.coalesce(F.col("a.stopped_at"), F.lit("9999-12-31").cast("timestamp"))),
+        & (F.col("a.started_at") < F.coalesce(F.col("b.stopped_at"), end_of_time))
+        & (F.col("b.started_at") < F.coalesce(F.col("a.stopped_at"), end_of_time)),
     )
     return pairs.where(stop.isNull() | (start < stop)).select(
         F.col("a.run_id").alias("run_a"), F.col("b.run_id").alias("run_b"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridepulse.functions.timecols import utc_day
 from ridepulse.operators import windows as W
 from ridepulse.operators.records import filter_pickups
 from ridepulse.plans.feed import kept_records
@@ -64,7 +65,7 @@ def hourly_ride_summary(spark: SparkSession, folder: str, deduplicate: bool = Tr
 def daily_ride_summary(spark: SparkSession, folder: str, subscription: str = LIVE) -> DataFrame:
     """Per UTC day: the deduplicated hourly figures summed, and the hours with rows."""
     hourly = hourly_ride_summary(spark, folder, True, 3600, subscription)
-    day = F.to_date(F.col("window_start")).alias("day")
+    day = utc_day(F.col("window_start")).alias("day")
     return hourly.groupBy(day).agg(
         F.sum("pickups").cast("bigint").alias("pickups"),
         F.sum("dropoffs").cast("bigint").alias("dropoffs"),

@@ -18,11 +18,11 @@ from typing import Callable
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
-from ridepulse.sinks.tables import _fs
+from ridepulse.sinks.tables import filesystem
 
 
 def _pointer(path: str) -> dict | None:
-    fs, root = _fs(path)
+    fs, root = filesystem(path)
     selector = pafs.FileSelector(f"{root}/_pointers", allow_not_found=True)
     ids = [int(i.base_name.split(".")[0]) for i in fs.get_file_info(selector)
            if i.type == pafs.FileType.File and i.base_name.endswith(".json")]
@@ -62,7 +62,7 @@ def merge_batch(
         return False
     folder = f"{batch_id}-{uuid.uuid4().hex}"
     merge(read_lookup(spark, path), updates).write.parquet(f"{path}/_versions/{folder}")
-    fs, root = _fs(path)
+    fs, root = filesystem(path)
     fs.create_dir(f"{root}/_pointers", recursive=True)
     staged = f"{root}/_pointers/_{folder}"
     with fs.open_output_stream(staged) as out:

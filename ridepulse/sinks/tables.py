@@ -63,25 +63,27 @@ class TableMissing(FileNotFoundError):
     """The target table does not exist; the job does not create targets."""
 
 
-def _fs(path: str) -> tuple[pafs.FileSystem, str]:
+def filesystem(path: str) -> tuple[pafs.FileSystem, str]:
+    """The filesystem holding ``path`` (local, HDFS, object stores) and the path in it."""
     return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
 
 
-def _exists(fs: pafs.FileSystem, path: str) -> bool:
+def exists(fs: pafs.FileSystem, path: str) -> bool:
+    """Whether a file or folder exists."""
     return fs.get_file_info(path).type != pafs.FileType.NotFound
 
 
 def create_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an empty table (the one-time setup step before a job appends)."""
-    fs, root = _fs(path)
-    if _exists(fs, root):
+    fs, root = filesystem(path)
+    if exists(fs, root):
         raise FileExistsError(path)
     spark.createDataFrame([], schema).write.parquet(path)
 
 
 def table_schema(spark: SparkSession, path: str) -> T.StructType:
     """Schema of an existing table; raises `TableMissing` when it is absent."""
-    fs, root = _fs(path)
+    fs, root = filesystem(path)
     if fs.get_file_info(root).type != pafs.FileType.Directory:
         raise TableMissing(f"target table {path} does not exist")
     return spark.read.parquet(path).schema
@@ -102,13 +104,13 @@ def append_once(df: DataFrame, path: str, sink_id: str, batch_id: int) -> bool:
     """
     spark = df.sparkSession
     schema = table_schema(spark, path)
-    fs, root = _fs(path)
+    fs, root = filesystem(path)
     marker = f"{root}/_commits/{sink_id}/{batch_id}"
-    if _exists(fs, marker):
+    if exists(fs, marker):
         return False
     staging = f"{root}/_staging/{sink_id}/{batch_id}"
     manifest = f"{staging}/_manifest"
-    if not _exists(fs, manifest):
+    if not exists(fs, manifest):
         attempt = uuid.uuid4().hex
         conform(df, schema).write.parquet(f"{staging}/{attempt}")
         fs.create_dir(staging, recursive=True)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridepulse.functions.timecols import instant
 from ridepulse.sources.tables import read_table
 
 ENVELOPE_SCHEMA = T.StructType(
@@ -52,7 +53,7 @@ def skip_backlog(messages: DataFrame, start_at: datetime | str | None) -> DataFr
     """
     if start_at is None:
         return messages
-    return messages.where(F.col("publish_time") >= F.lit(start_at).cast("timestamp"))
+    return messages.where(F.col("publish_time") >= instant(start_at))
 
 
 def one_per_message(df: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from ridepulse.sinks.tables import _exists, _fs
+from ridepulse.sinks.tables import exists, filesystem
 from ridepulse.sources.messages import LIVE
 
 OPTIONS_FILE = "ride_job_options.json"
@@ -37,9 +37,9 @@ class JobOptions:
 
 def pin(checkpoint: str, options: JobOptions) -> JobOptions:
     """Options to run with: stored ones on a restart, else ``options``, stored."""
-    fs, root = _fs(checkpoint)
+    fs, root = filesystem(checkpoint)
     path = f"{root}/{OPTIONS_FILE}"
-    if _exists(fs, path):
+    if exists(fs, path):
         with fs.open_input_stream(path) as src:
             stored = json.loads(src.read().decode())
         for name in _PINNED:
