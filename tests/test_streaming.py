@@ -220,3 +220,20 @@ def test_lookup_merge_keeps_first_and_ignores_replays(spark, scratch):
     assert rows["a"]["first_message_id"] == 1 and rows["a"]["copies"] == 2
     assert rows["a"]["passenger_count"] == 2 and rows["a"]["last_publish_time"] == at("07:20:00")
     assert rows[None]["copies"] == 1
+
+
+def test_command_line_launch(spark, scratch):
+    from ridepulse.streaming import cli
+
+    landing = Landing(spark, scratch)
+    targets = make_targets(spark, os.path.join(scratch, "tables"))
+    landing.land(set(range(1, 13)))
+    cli.main([
+        "--source", landing.path, "--checkpoint", os.path.join(scratch, "cp"),
+        "--status-counts", targets.status_counts, "--passenger-counts", targets.passenger_counts,
+        "--rejects", targets.rejects, "--archive", targets.filtered_records,
+        "--deduplicate", "--available-now",
+    ])
+    assert status_rows(spark, targets) == [("07:00:00", "dropoff", 1), ("07:00:00", "pickup", 3),
+                                           ("08:00:00", "pickup", 2), ("09:00:00", "dropoff", 1)]
+    assert spark.read.parquet(targets.filtered_records).count() == 9
