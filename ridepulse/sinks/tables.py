@@ -97,13 +97,15 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def append_once(df: DataFrame, path: str, sink_id: str, batch_id: int) -> bool:
+def append_once(df: DataFrame, path: str, sink_id: str, batch_id: int,
+                schema: T.StructType | None = None) -> bool:
     """Append ``df`` to the table at ``path`` once per ``(sink_id, batch_id)``.
 
+    ``schema`` is the table's schema when the caller has read it already.
     Returns False when that batch was already committed.
     """
     spark = df.sparkSession
-    schema = table_schema(spark, path)
+    schema = schema or table_schema(spark, path)
     fs, root = filesystem(path)
     marker = f"{root}/_commits/{sink_id}/{batch_id}"
     if exists(fs, marker):

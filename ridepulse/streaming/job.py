@@ -93,17 +93,16 @@ def rollup_closed(groups: DataFrame, deduplicate: bool) -> DataFrame:
     )
 
 
-def _check_targets(spark: SparkSession, *paths: str | None) -> None:
-    for path in paths:
-        if path is not None:
-            table_schema(spark, path)
+def _target_schemas(spark: SparkSession, *paths: str | None) -> dict:
+    """Schemas of the targets, read once at launch; fails if one is missing."""
+    return {path: table_schema(spark, path) for path in paths if path is not None}
 
 
 def start_aggregates(spark: SparkSession, source: str, checkpoint: str, targets: Targets,
                      options: JobOptions, available_now: bool = False,
                      interval: str = "30 seconds", fmt: str = "parquet") -> StreamingQuery:
     """Start the aggregates query; targets must exist."""
-    _check_targets(spark, targets.status_counts, targets.passenger_counts, targets.duplicate_log)
+    schemas = _target_schemas(spark, targets.status_counts, targets.passenger_counts, targets.duplicate_log)
     options = pin(checkpoint, options)
     groups = window_groups(kept_stream(spark, source, options, fmt), options)
     sink = f"{options.job_id}-windows"
@@ -113,13 +112,11 @@ def start_aggregates(spark: SparkSession, source: str, checkpoint: str, targets:
         try:
             if closed.isEmpty():
                 return
-            append_once(closed.select("ride_status", "count", "window_start", "window_end"),
-                        targets.status_counts, sink, batch_id)
-            append_once(closed.where(F.col("ride_status") == F.lit(PICKUP)).select(
-                "sum_passengers", "window_start", "window_end"), targets.passenger_counts, sink, batch_id)
+            append_once(closed, targets.status_counts, sink, batch_id, schemas[targets.status_counts])
+            append_once(closed.where(F.col("ride_status") == F.lit(PICKUP)), targets.passenger_counts,
+                        sink, batch_id, schemas[targets.passenger_counts])
             if targets.duplicate_log:
-                append_once(closed.select("window_start", "window_end", "ride_status", "raw", "distinct",
-                                          "dropped"), targets.duplicate_log, sink, batch_id)
+                append_once(closed, targets.duplicate_log, sink, batch_id, schemas[targets.duplicate_log])
         finally:
             closed.unpersist()
 
@@ -134,7 +131,7 @@ def start_records(spark: SparkSession, source: str, checkpoint: str, targets: Ta
                   interval: str = "30 seconds", fmt: str = "parquet") -> StreamingQuery:
     """Start the records query: rejects always, the archive when asked."""
     archive = targets.filtered_records if options.archive else None
-    _check_targets(spark, targets.rejects, archive)
+    schemas = _target_schemas(spark, targets.rejects, archive)
     options = pin(checkpoint, options)
     stream = envelope_stream(spark, source, fmt, options.max_files_per_trigger)
     once = deliver_once(stream, options.subscription, options.delay_seconds, options.start_at)
@@ -145,10 +142,11 @@ def start_records(spark: SparkSession, source: str, checkpoint: str, targets: Ta
         rows = batch.persist()
         try:
             if targets.rejects:
-                append_once(D.rejected(rows), targets.rejects, sink, batch_id)
+                append_once(D.rejected(rows), targets.rejects, sink, batch_id, schemas[targets.rejects])
             if archive:
                 kept = filter_status(D.accepted(rows))
-                append_once(kept.withColumn("processed", processing_stamp()), archive, sink, batch_id)
+                append_once(kept.withColumn("processed", processing_stamp()), archive, sink, batch_id,
+                            schemas[archive])
         finally:
             rows.unpersist()
 

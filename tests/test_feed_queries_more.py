@@ -208,3 +208,26 @@ def test_purged_messages(spark, sf):
         kept = sum(1 for v, rec in inside if v is None and rec["ride_status"] in ("pickup", "dropoff"))
         expected.append((run["run_id"], gap_start, start, len(inside), kept))
     assert_same_rows(_sorted(spark_rows(runs.purged_messages(spark, folder))), _sorted(expected))
+
+
+@pytest.mark.parametrize("sf", SETS)
+def test_approx_lag_quantiles_rank_error(spark, sf):
+    folder = data_dir(sf)
+    lags = defaultdict(list)
+    for mid, (pt, rec) in brute.kept(folder).items():
+        if rec["timestamp"] is not None:
+            lags[brute.window_start(pt)].append((pt - rec["timestamp"]) / timedelta(seconds=1))
+    got = {r["window_start"]: r for r in profile.approx_lag_quantiles(spark, folder).collect()}
+    assert got.keys() == lags.keys()
+    for ws, values in lags.items():
+        values.sort()
+        n = len(values)
+        assert got[ws]["n"] == n
+        for column, p in (("median_lag_s", 0.5), ("p99_lag_s", 0.99)):
+            value = got[ws][column]
+            below = sum(1 for v in values if v < value - 1e-9)
+            at_most = sum(1 for v in values if v <= value + 1e-9)
+            assert at_most > 0 and below < n
+            # some rank occupied by this value lies within 1% of n of the exact rank
+            target = p * n
+            assert below - 0.01 * n - 1 <= target <= at_most + 0.01 * n + 1
