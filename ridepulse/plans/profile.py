@@ -10,6 +10,7 @@ from ridepulse.functions.timecols import seconds_between, window_start
 from ridepulse.operators import decode as D
 from ridepulse.operators import records as R
 from ridepulse.operators import windows as W
+from ridepulse.operators.lineage import materialize
 from ridepulse.operators.quantiles import exact_percentiles
 from ridepulse.plans.feed import decoded, distinct_messages, kept_records
 from ridepulse.sources import messages as M
@@ -131,13 +132,16 @@ def late_publications(spark: SparkSession, folder: str, window_seconds: int = 36
 def lag_distribution(df: DataFrame, key: str, lag: str = "lag_s") -> DataFrame:
     """n, min, max and exact median and p99 (linear interpolation) per key.
 
-    The percentiles come from a distributed rank search, so a busy window
-    is never gathered in one task.
+    The narrow ``(key, lag)`` rows are materialised once, so the upstream
+    work (decoding, filtering) runs once although the percentile search
+    reads them in several passes.  The percentiles come from a distributed
+    rank search, so a busy window is never gathered in one task.
     """
-    basic = df.groupBy(key).agg(
+    lags = materialize(df.select(key, lag))
+    basic = lags.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"), F.min(lag).alias("min_lag_s"), F.max(lag).alias("max_lag_s")
     )
-    quantiles = exact_percentiles(df, [key], lag, {"median_lag_s": 0.5, "p99_lag_s": 0.99})
+    quantiles = exact_percentiles(lags, [key], lag, {"median_lag_s": 0.5, "p99_lag_s": 0.99})
     return basic.join(quantiles, key).select(key, "n", "min_lag_s", "max_lag_s", "median_lag_s", "p99_lag_s")
 
 
