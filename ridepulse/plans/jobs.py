@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridepulse.operators import decode as D
 from ridepulse.operators import windows as W
+from ridepulse.operators.lineage import materialize
 from ridepulse.operators.records import PICKUP, filter_status
 from ridepulse.plans.feed import decoded, distinct_messages
 from ridepulse.sinks.tables import append, table_schema
@@ -25,10 +26,16 @@ def backfill(spark: SparkSession, folder: str, status_target: str, passenger_tar
     for path in (status_target, passenger_target, rejects_target):
         if path is not None:
             table_schema(spark, path)
+    # Decode once into narrow rows (payload bytes kept for rejects only),
+    # materialised so the rejects and the aggregates read the same parse.
     dec = decoded(spark, folder, subscription)
+    narrow = materialize(dec.select(
+        *D.RECORD_COLUMNS, "subscription", "accepted", "reason", "missing_field",
+        F.when(~F.col("accepted"), F.col("data")).alias("data"),
+    ))
     if rejects_target is not None:
-        append(distinct_messages(D.rejected(dec)), rejects_target)
-    kept = distinct_messages(filter_status(D.accepted(dec)))
+        append(distinct_messages(D.rejected(narrow)), rejects_target)
+    kept = distinct_messages(filter_status(D.accepted(narrow)))
     counts = W.window_counts(kept, deduplicate, window_seconds).persist()
     try:
         append(counts.select("ride_status", "count", "window_start", "window_end"), status_target)
