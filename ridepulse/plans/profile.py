@@ -180,13 +180,16 @@ def hot_rides(spark: SparkSession, folder: str, k: int = 10, subscription: str =
     """The k ride ids with most messages (ties by id), with share and status split."""
     recs = distinct_messages(D.accepted(decoded(spark, folder, subscription)).select(
         "message_id", "ride_id", "ride_status"))
-    total = recs.agg(F.count(F.lit(1))).scalar()
-    per_ride = recs.where(F.col("ride_id").isNotNull()).groupBy("ride_id").agg(
+    # Per-ride counts (NULL ids included) are materialised once, so the
+    # total and the ranking read the same aggregate and the feed is decoded
+    # once.
+    per_ride = materialize(recs.groupBy("ride_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("ride_status") == R.PICKUP).alias("pickups"),
         F.count_if(F.col("ride_status") == R.DROPOFF).alias("dropoffs"),
-    )
-    top = per_ride.orderBy(F.desc("messages"), F.asc("ride_id")).limit(k)
+    ))
+    total = per_ride.agg(F.sum("messages")).scalar()
+    top = per_ride.where(F.col("ride_id").isNotNull()).orderBy(F.desc("messages"), F.asc("ride_id")).limit(k)
     return top.select("ride_id", "messages", (F.col("messages") / total).alias("share"),
                       "pickups", "dropoffs")
 

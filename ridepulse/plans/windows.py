@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridepulse.functions.timecols import utc_day
 from ridepulse.operators import windows as W
+from ridepulse.operators.lineage import materialize
 from ridepulse.operators.records import filter_pickups
 from ridepulse.plans.feed import kept_records
 from ridepulse.sources.messages import LIVE
@@ -153,7 +154,10 @@ def dedup_across_windows(spark: SparkSession, folder: str, horizon_seconds: int
                          window_seconds: int = 3600, subscription: str = LIVE) -> DataFrame:
     """Per publish window and status: records that are not repeats of the same
     ride and status published at most ``horizon`` earlier, and the repeats."""
-    kept = kept_records(spark, folder, subscription)
+    # The repeat search reads the records twice; materialise the narrow
+    # records so the feed is decoded once.
+    kept = materialize(kept_records(spark, folder, subscription).select(
+        "message_id", "publish_time", "ride_id", "ride_status"))
     flagged = W.flag_repeats_within(kept, horizon_seconds)
     counts = W.with_window(flagged, window_seconds).groupBy(W.WINDOW, "ride_status").agg(
         F.count_if(~F.col("repeat")).alias("count"),
