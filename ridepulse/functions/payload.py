@@ -170,8 +170,8 @@ def _exact_tier(data: pd.Series) -> pd.DataFrame:
         # turn it into NULL on the way to Arrow.
         values = columns[name]
         mask = np.array([v is None for v in values], dtype=bool)
-        data = np.array([0.0 if v is None else v for v in values], dtype="float64")
-        frame[name] = pd.arrays.FloatingArray(data, mask)
+        filled = np.array([0.0 if v is None else v for v in values], dtype="float64")
+        frame[name] = pd.arrays.FloatingArray(filled, mask)
     return frame
 
 

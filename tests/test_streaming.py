@@ -237,3 +237,21 @@ def test_command_line_launch(spark, scratch):
     assert status_rows(spark, targets) == [("07:00:00", "dropoff", 1), ("07:00:00", "pickup", 3),
                                            ("08:00:00", "pickup", 2), ("09:00:00", "dropoff", 1)]
     assert spark.read.parquet(targets.filtered_records).count() == 9
+
+
+def test_append_once_finishes_a_partial_commit(spark, scratch):
+    """A batch that crashed after staging and moving some files is completed
+    by its replay, without writing its rows again."""
+    path = os.path.join(scratch, "status_counts")
+    T.create_table(spark, path, T.STATUS_COUNTS_SCHEMA)
+    rows = spark.createDataFrame([("pickup", n, at("07:00:00"), at("08:00:00")) for n in range(6)],
+                                 T.STATUS_COUNTS_SCHEMA).repartition(3)
+    staging = os.path.join(path, "_staging", "job", "5")
+    rows.write.parquet(os.path.join(staging, "attempt"))
+    with open(os.path.join(staging, "_manifest"), "w") as out:
+        out.write("attempt")
+    staged = sorted(f for f in os.listdir(os.path.join(staging, "attempt")) if f.endswith(".parquet"))
+    os.rename(os.path.join(staging, "attempt", staged[0]), os.path.join(path, f"job-5-{staged[0]}"))
+    assert T.append_once(rows, path, "job", 5)
+    assert not T.append_once(rows, path, "job", 5)
+    assert sorted(r["count"] for r in spark.read.parquet(path).collect()) == list(range(6))
