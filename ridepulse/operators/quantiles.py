@@ -30,15 +30,25 @@ from ridepulse.operators.joins import BROADCAST_ROWS
 from ridepulse.operators.lineage import materialize
 
 
+# Values per range partition the search aims for when it picks the partition count.
+ROWS_PER_PARTITION = 2_000_000
+
+
 def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
                       partitions: int | None = None) -> DataFrame:
     """One row per group of ``keys`` with a column per entry of ``probs``.
 
-    NULL values are ignored; groups with no values are absent.
+    NULL values are ignored; groups with no values are absent.  Without an
+    explicit ``partitions`` the sort uses one partition per
+    `ROWS_PER_PARTITION` values, at most the session's shuffle partitions.
+    ``df`` should be materialised (it is read more than once).
     """
     spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    if partitions is None:
+        ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(1, min(ceiling, -(-base.count() // ROWS_PER_PARTITION)))
+    parts = partitions
     # Materialised once, so the counting pass and the fetching pass see the
     # same partitions and row numbers.
     ordered = materialize(
