@@ -147,3 +147,18 @@ SELECT run_id, window_start, window_end FROM windows w
 WHERE NOT EXISTS (SELECT 1 FROM status_counts s
                   WHERE s.window_start = w.window_start AND s.window_end = w.window_end)
 """
+
+ARCHIVE_GAPS_SQL = f"""
+WITH last AS (SELECT MAX(processed) AS p FROM filtered_records),
+runs AS (
+  SELECT run_id, epoch_us(started_at) AS s, epoch_us(COALESCE(stopped_at, p)) AS e, 3600000000 AS w
+  FROM job_runs, last WHERE raw_messages),
+expected AS (
+  SELECT run_id, w, UNNEST(generate_series(s + ((w - s % w) % w), e - (e % w) - w, w)) AS start_us
+  FROM runs WHERE s + ((w - s % w) % w) <= e - (e % w) - w),
+written AS (SELECT DISTINCT {_hour('processed')} AS window_start FROM filtered_records)
+SELECT run_id, to_timestamp(start_us / 1000000.0) AS window_start,
+       to_timestamp((start_us + w) / 1000000.0) AS window_end
+FROM expected
+WHERE to_timestamp(start_us / 1000000.0) NOT IN (SELECT window_start FROM written)
+"""

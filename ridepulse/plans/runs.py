@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.functions.timecols import instant
+from ridepulse.functions.timecols import instant, window_start
 from ridepulse.operators import decode as D
 from ridepulse.operators.joins import interval_join
 from ridepulse.operators.records import is_kept
@@ -14,6 +14,7 @@ from ridepulse.sources.tables import read_table
 
 RUNS = "job_runs"
 STATUS_COUNTS = "status_counts"
+ARCHIVE = "filtered_records"
 
 
 def overlapping_runs(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,3 +104,29 @@ def stored_window_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return expected.join(written, ["window_start", "window_end"], "left_anti").select(
         "run_id", "window_start", "window_end"
     )
+
+
+def archive_gaps(spark: SparkSession, folder: str, window_seconds: int = 3600) -> DataFrame:
+    """Windows inside an archiving launch in which no archive row was processed.
+
+    A launch with ``raw_messages`` archives every kept record as it arrives,
+    so a whole window without archive rows while it ran points at an outage
+    (or a feed with no pickups or dropoffs at all).  A launch still running
+    is taken to last until the latest archive row.
+    """
+    archive = read_table(spark, folder, ARCHIVE)
+    last = archive.agg(F.max("processed")).scalar()
+    runs = read_table(spark, folder, RUNS).where(F.col("raw_messages")).select(
+        "run_id", "started_at", F.coalesce(F.col("stopped_at"), last).alias("until"))
+    width = int(window_seconds) * 1_000_000
+    first = F.unix_micros("started_at") + F.pmod(-F.unix_micros("started_at"), F.lit(width))
+    final = F.unix_micros("until") - F.pmod(F.unix_micros("until"), F.lit(width)) - F.lit(width)
+    expected = runs.where(final >= first).select(
+        "run_id", F.explode(F.sequence(first, final, F.lit(width))).alias("_start")
+    ).select(
+        "run_id",
+        F.timestamp_micros("_start").alias("window_start"),
+        F.timestamp_micros(F.col("_start") + F.lit(width)).alias("window_end"),
+    )
+    written = archive.select(window_start(F.col("processed"), window_seconds).alias("window_start")).distinct()
+    return expected.join(written, "window_start", "left_anti").select("run_id", "window_start", "window_end")

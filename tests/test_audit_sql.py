@@ -22,6 +22,7 @@ CASES = {
     "overlapping_runs": (runs.overlapping_runs, audit_sql.OVERLAPPING_RUNS_SQL),
     "stored_window_gaps": (runs.stored_window_gaps, audit_sql.STORED_WINDOW_GAPS_SQL),
     "audit_duplicates": (audit.audit_duplicates, audit_sql.AUDIT_DUPLICATES_SQL),
+    "archive_gaps": (runs.archive_gaps, audit_sql.ARCHIVE_GAPS_SQL),
 }
 TABLES = ("filtered_records", "status_counts", "passenger_counts", "job_runs")
 
