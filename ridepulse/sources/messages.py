@@ -68,13 +68,14 @@ def one_per_message(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def spread(df: DataFrame, key: str = "message_id") -> DataFrame:
-    """Hash-spread a frame over the cores when its scan has fewer splits than
-    cores (a single small file), so CPU-heavy decoding runs in parallel.
-    Large inputs already arrive in many splits and are left alone.  Hashing
-    on the message id keeps the spread deterministic without a sort."""
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame round-robin over the cores when its scan has fewer
+    splits than cores (a single small file), so CPU-heavy decoding runs in
+    parallel.  Round-robin keeps the tasks even however many copies one
+    message has; large inputs already arrive in many splits and are left
+    alone."""
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
+        return df.repartition(cores)
     return df
