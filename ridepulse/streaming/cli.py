@@ -1,6 +1,6 @@
 """Launch the ride job from the command line.
 
-    spark-submit --py-files ridepulse.zip -m ridepulse.streaming.cli \\
+    spark-submit --py-files ridepulse.zip ridepulse/streaming/cli.py \\
         --source /landing/rides --checkpoint /checkpoints/rides \\
         --status-counts /tables/status_counts --passenger-counts /tables/passenger_counts \\
         --rejects /tables/rejects --window-seconds 3600 --deduplicate \\
