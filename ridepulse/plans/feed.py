@@ -25,16 +25,22 @@ def records(spark: SparkSession, folder: str, subscription: str = M.LIVE) -> Dat
     return M.one_per_message(D.accepted(decoded(spark, folder, subscription)))
 
 
-def kept_records(df_or_spark, folder: str | None = None, subscription: str = M.LIVE) -> DataFrame:
+def kept_records(df_or_spark, folder: str | None = None, subscription: str = M.LIVE,
+                 columns: tuple[str, ...] | None = None) -> DataFrame:
     """Accepted pickup and dropoff records, one per message.
 
-    Takes either envelopes (a DataFrame) or a session and folder.
+    Takes either envelopes (a DataFrame) or a session and folder.  With
+    ``columns`` (which must include ``message_id``) only those columns are
+    kept, before copies are collapsed, so the shuffle carries no more than
+    the query reads.
     """
     if isinstance(df_or_spark, DataFrame):
         dec = D.decode(df_or_spark)
     else:
         dec = decoded(df_or_spark, folder, subscription)
     kept = filter_status(D.accepted(dec))
+    if columns is not None:
+        kept = kept.select(*columns)
     return M.one_per_message(kept)
 
 

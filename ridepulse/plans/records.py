@@ -61,7 +61,8 @@ def stamp_processed(spark: SparkSession, folder: str, clock: datetime | str | No
 def tumbling_window(spark: SparkSession, folder: str, window_seconds: int = 3600,
                     subscription: str = M.LIVE) -> DataFrame:
     """Kept records with the bounds of their publish-time window."""
-    kept = kept_records(spark, folder, subscription)
+    kept = kept_records(spark, folder, subscription,
+                        ("message_id", "publish_time", "ride_id", "ride_status", "passenger_count"))
     return W.tumbling_window(kept, window_seconds).select(
         "message_id", "ride_id", "ride_status", "passenger_count", "window_start", "window_end"
     )

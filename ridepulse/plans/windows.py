@@ -16,10 +16,16 @@ STATUS_COUNT_COLUMNS = ("ride_status", "count", "window_start", "window_end")
 PASSENGER_COLUMNS = ("sum_passengers", "window_start", "window_end")
 
 
+def _counted(spark: SparkSession, folder: str, subscription: str, deduplicate: bool) -> DataFrame:
+    """Kept records with just the columns window counts read."""
+    columns = ("message_id", "publish_time", "ride_status", "passenger_count")
+    return kept_records(spark, folder, subscription, columns + (("ride_id",) if deduplicate else ()))
+
+
 def status_counts(spark: SparkSession, folder: str, window_seconds: int = 3600,
                   deduplicate: bool = False, subscription: str = LIVE) -> DataFrame:
     """Kept records (or rides) per window and status; no rows for empty statuses."""
-    counts = W.window_counts(kept_records(spark, folder, subscription), deduplicate, window_seconds)
+    counts = W.window_counts(_counted(spark, folder, subscription, deduplicate), deduplicate, window_seconds)
     return counts.select(*STATUS_COUNT_COLUMNS)
 
 
@@ -32,7 +38,7 @@ def status_counts_dedup(spark: SparkSession, folder: str, window_seconds: int =
 def passenger_sum(spark: SparkSession, folder: str, window_seconds: int = 3600,
                   deduplicate: bool = False, subscription: str = LIVE) -> DataFrame:
     """Passengers over each window's pickups; windows without pickups have no row."""
-    pickups = filter_pickups(kept_records(spark, folder, subscription))
+    pickups = filter_pickups(_counted(spark, folder, subscription, deduplicate))
     counts = W.window_counts(pickups, deduplicate, window_seconds)
     return counts.select(*PASSENGER_COLUMNS)
 
@@ -46,14 +52,14 @@ def passenger_sum_dedup(spark: SparkSession, folder: str, window_seconds: int =
 def duplicates_dropped(spark: SparkSession, folder: str, window_seconds: int = 3600,
                        subscription: str = LIVE) -> DataFrame:
     """Per window and status: kept records, distinct rides and the difference."""
-    counts = W.window_counts(kept_records(spark, folder, subscription), True, window_seconds)
+    counts = W.window_counts(_counted(spark, folder, subscription, True), True, window_seconds)
     return counts.select("window_start", "window_end", "ride_status", "raw", "distinct", "dropped")
 
 
 def hourly_ride_summary(spark: SparkSession, folder: str, deduplicate: bool = True,
                         window_seconds: int = 3600, subscription: str = LIVE) -> DataFrame:
     """Per window: trips started, trips ended and passengers carried, side by side."""
-    counts = W.window_counts(kept_records(spark, folder, subscription), deduplicate, window_seconds)
+    counts = W.window_counts(_counted(spark, folder, subscription, deduplicate), deduplicate, window_seconds)
     pickup = F.col("ride_status") == F.lit("pickup")
     dropoff = F.col("ride_status") == F.lit("dropoff")
     return counts.groupBy("window_start", "window_end").agg(
@@ -118,7 +124,9 @@ def duplicate_groups(spark: SparkSession, folder: str, window_seconds: int = 360
                      subscription: str = LIVE) -> DataFrame:
     """Groups that deduplication collapses (two or more records), flagging those
     whose copies disagree on passengers."""
-    windowed = W.with_window(kept_records(spark, folder, subscription), window_seconds)
+    kept = kept_records(spark, folder, subscription,
+                        ("message_id", "publish_time", "ride_status", "ride_id", "passenger_count"))
+    windowed = W.with_window(kept, window_seconds)
     first = F.min(F.struct("publish_time", "message_id"))["message_id"]
     groups = windowed.groupBy(W.WINDOW, "ride_status", "ride_id").agg(
         F.count(F.lit(1)).alias("copies"),
@@ -142,7 +150,7 @@ def approx_dedup_counts(spark: SparkSession, folder: str, window_seconds: int =
     shortfall is negligible.  The set of fingerprints is several times
     smaller than the set of ids, which is what bounds streaming state.
     """
-    kept = kept_records(spark, folder, subscription)
+    kept = kept_records(spark, folder, subscription, ("message_id", "publish_time", "ride_status", "ride_id"))
     prints = W.with_window(kept, window_seconds).select(
         W.WINDOW, "ride_status", F.xxhash64("ride_id").alias("ride_print")
     )
@@ -156,8 +164,8 @@ def dedup_across_windows(spark: SparkSession, folder: str, horizon_seconds: int
     ride and status published at most ``horizon`` earlier, and the repeats."""
     # The repeat search reads the records twice; materialise the narrow
     # records so the feed is decoded once.
-    kept = materialize(kept_records(spark, folder, subscription).select(
-        "message_id", "publish_time", "ride_id", "ride_status"))
+    kept = materialize(kept_records(spark, folder, subscription,
+                                    ("message_id", "publish_time", "ride_id", "ride_status")))
     flagged = W.flag_repeats_within(kept, horizon_seconds)
     counts = W.with_window(flagged, window_seconds).groupBy(W.WINDOW, "ride_status").agg(
         F.count_if(~F.col("repeat")).alias("count"),
