@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ridepulse.functions.timecols import instant, seconds_between, window_start
 from ridepulse.operators import windows as W
+from ridepulse.operators.joins import interval_join
 from ridepulse.plans.profile import lag_distribution
 from ridepulse.sources.tables import read_table
 
@@ -81,20 +82,40 @@ def archive_in_windows(archive: DataFrame, window_seconds: int = 3600) -> DataFr
 
 def audit_reconcile(spark: SparkSession, folder: str, window_seconds: int = 3600) -> DataFrame:
     """Stored status counts against counts recomputed from the archive, per
-    window and status, with a verdict."""
-    stored = read_table(spark, folder, STATUS_COUNTS).groupBy("window_start", "window_end", "ride_status").agg(
+    window and status, with a verdict.
+
+    Every stored window (of any length) is checked against the archive rows
+    whose payload time falls in it; hourly windows holding archive rows but
+    no stored row are reported as missing from the store.
+    """
+    keys = ["window_start", "window_end", "ride_status"]
+    stored = read_table(spark, folder, STATUS_COUNTS).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("stored_rows"),
         F.min("count").alias("stored_min"),
         F.max("count").alias("stored_max"),
     )
-    archived = archive_in_windows(read_table(spark, folder, ARCHIVE), window_seconds)
-    recomputed = archived.groupBy(W.WINDOW, "ride_status").agg(
+    archive = read_table(spark, folder, ARCHIVE).where(F.col("timestamp").isNotNull()).select(
+        "ride_id", "timestamp", "ride_status")
+    # Archive rows per stored window: an interval join, as stored windows
+    # may have any length.
+    in_stored = interval_join(
+        archive, stored.select(*keys), time="timestamp", start="window_start", end="window_end",
+        keys=[("ride_status", "ride_status")], carry=["window_start", "window_end"],
+    ).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("archive_raw"),
+        distinct_with_null("ride_id").alias("archive_distinct"),
+    )
+    checked = stored.join(in_stored, keys, "left")
+    hourly = W.with_window(archive, window_seconds, time="timestamp").groupBy(W.WINDOW, "ride_status").agg(
         F.count(F.lit(1)).alias("archive_raw"),
         distinct_with_null("ride_id").alias("archive_distinct"),
     ).select(*W.bounds(), "ride_status", "archive_raw", "archive_distinct")
-    keys = ["window_start", "window_end", "ride_status"]
-    joined = stored.join(recomputed, keys, "full_outer")
-    stored_rows = F.coalesce(F.col("stored_rows"), F.lit(0)).cast("bigint")
+    unstored = hourly.join(stored.select(*keys), keys, "left_anti").select(
+        *keys, F.lit(0).cast("bigint").alias("stored_rows"), F.lit(None).cast("bigint").alias("stored_min"),
+        F.lit(None).cast("bigint").alias("stored_max"), "archive_raw", "archive_distinct",
+    )
+    joined = checked.unionByName(unstored)
+    stored_rows = F.col("stored_rows").cast("bigint")
     raw = F.coalesce(F.col("archive_raw"), F.lit(0)).cast("bigint")
     distinct = F.coalesce(F.col("archive_distinct"), F.lit(0)).cast("bigint")
     verdict = (

@@ -52,21 +52,30 @@ WITH stored AS (
          MIN("count") AS stored_min, MAX("count") AS stored_max
   FROM status_counts GROUP BY ALL),
 archived AS (
-  SELECT {_hour('"timestamp"')} AS window_start, ride_status, ride_id FROM filtered_records
-  WHERE "timestamp" IS NOT NULL),
-recomputed AS (
+  SELECT ride_id, "timestamp", ride_status FROM filtered_records WHERE "timestamp" IS NOT NULL),
+in_stored AS (
+  SELECT k.window_start, k.window_end, k.ride_status, COUNT(*) AS archive_raw,
+         COUNT(DISTINCT a.ride_id) + MAX(CASE WHEN a.ride_id IS NULL THEN 1 ELSE 0 END) AS archive_distinct
+  FROM stored k JOIN archived a
+    ON a.ride_status = k.ride_status AND a."timestamp" >= k.window_start AND a."timestamp" < k.window_end
+  GROUP BY ALL),
+hourly AS (
+  SELECT {_hour('"timestamp"')} AS window_start, ride_status, ride_id FROM archived),
+unstored AS (
   SELECT window_start, window_start + INTERVAL 3600 SECOND AS window_end, ride_status,
          COUNT(*) AS archive_raw,
          COUNT(DISTINCT ride_id) + MAX(CASE WHEN ride_id IS NULL THEN 1 ELSE 0 END) AS archive_distinct
-  FROM archived GROUP BY ALL),
+  FROM hourly GROUP BY ALL),
 joined AS (
-  SELECT COALESCE(s.window_start, r.window_start) AS window_start,
-         COALESCE(s.window_end, r.window_end) AS window_end,
-         COALESCE(s.ride_status, r.ride_status) AS ride_status,
-         COALESCE(s.stored_rows, 0) AS stored_rows, s.stored_min, s.stored_max,
-         COALESCE(r.archive_raw, 0) AS archive_raw, COALESCE(r.archive_distinct, 0) AS archive_distinct
-  FROM stored s FULL OUTER JOIN recomputed r
-    ON s.window_start = r.window_start AND s.window_end = r.window_end AND s.ride_status = r.ride_status)
+  SELECT s.window_start, s.window_end, s.ride_status, s.stored_rows, s.stored_min, s.stored_max,
+         COALESCE(i.archive_raw, 0) AS archive_raw, COALESCE(i.archive_distinct, 0) AS archive_distinct
+  FROM stored s LEFT JOIN in_stored i
+    ON s.window_start = i.window_start AND s.window_end = i.window_end AND s.ride_status = i.ride_status
+  UNION ALL
+  SELECT u.window_start, u.window_end, u.ride_status, 0, NULL, NULL, u.archive_raw, u.archive_distinct
+  FROM unstored u
+  WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.window_start = u.window_start
+                    AND s.window_end = u.window_end AND s.ride_status = u.ride_status))
 SELECT window_start, window_end, ride_status, CAST(stored_rows AS BIGINT) AS stored_rows, stored_min, stored_max,
        CAST(archive_raw AS BIGINT) AS archive_raw, CAST(archive_distinct AS BIGINT) AS archive_distinct,
        CASE WHEN stored_rows = 0 THEN 'missing_stored'

@@ -45,3 +45,40 @@ def test_matches_reference_sql(spark, name, sf):
     expected.columns = list(df.columns)
     assert_same_rows(spark_rows(df), rows_of(expected.astype(object).where(expected.notna(), None),
                                              list(df.columns)))
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_reconcile_brute_force(spark, sf):
+    from datetime import timedelta, timezone
+
+    import pandas as pd
+    import pyarrow.parquet as pq
+
+    from tests.brute import window_start
+
+    folder = data_dir(sf)
+
+    def naive(t):
+        return None if t is None else t.astimezone(timezone.utc).replace(tzinfo=None)
+
+    stored = {}
+    for r in pq.read_table(f"{folder}/status_counts.parquet").to_pylist():
+        stored.setdefault((naive(r["window_start"]), naive(r["window_end"]), r["ride_status"]), []).append(r["count"])
+    archive = [(r["ride_id"], naive(r["timestamp"]), r["ride_status"])
+               for r in pq.read_table(f"{folder}/filtered_records.parquet").to_pylist() if r["timestamp"] is not None]
+    keys = set(stored)
+    for ride, ts, status in archive:
+        ws = window_start(ts)
+        keys.add((ws, ws + timedelta(hours=1), status))
+    expected = []
+    for ws, we, status in keys:
+        rows = [ride for ride, ts, s in archive if s == status and ws <= ts < we]
+        counts = stored.get((ws, we, status), [])
+        n = len(counts)
+        lo, hi = (min(counts), max(counts)) if counts else (None, None)
+        raw, distinct = len(rows), len(set(rows))
+        verdict = ("missing_stored" if n == 0 else "missing_archive" if raw == 0 else "repeated" if n > 1
+                   else "match" if lo in (raw, distinct) else "mismatch")
+        expected.append((ws, we, status, n, lo, hi, raw, distinct, verdict))
+    frame = pd.DataFrame(expected, dtype=object)
+    assert_same_rows(spark_rows(audit.audit_reconcile(spark, folder)), rows_of(frame, list(range(9))))
