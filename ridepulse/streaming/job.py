@@ -108,7 +108,9 @@ def start_aggregates(spark: SparkSession, source: str, checkpoint: str, targets:
     sink = f"{options.job_id}-windows"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        closed = rollup_closed(batch, options.deduplicate).persist()
+        # A micro-batch closes a handful of windows: one file per table and
+        # batch keeps the tables free of small files.
+        closed = rollup_closed(batch, options.deduplicate).coalesce(1).persist()
         try:
             if closed.isEmpty():
                 return
