@@ -23,11 +23,6 @@ def window_end(time: Column, seconds: int) -> Column:
     return window_start(time, seconds) + F.make_dt_interval(secs=F.lit(int(seconds)))
 
 
-def plus_seconds(time: Column, seconds: float) -> Column:
-    """``time`` shifted by a number of seconds."""
-    return F.timestamp_micros(F.unix_micros(time) + F.lit(int(round(seconds * 1_000_000))))
-
-
 def instant(value) -> Column:
     """A fixed instant as a timestamp column, independent of the session time zone.
 

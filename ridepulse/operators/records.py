@@ -17,9 +17,6 @@ DROPOFF = "dropoff"
 # The statuses a well-formed ride message can carry.
 KNOWN_STATUSES = ("pickup", "enroute", "dropoff")
 
-ARCHIVE_COLUMNS = ("ride_id", "timestamp", "ride_status", "passenger_count", "processed")
-
-
 def is_kept(status: Column | str = "ride_status") -> Column:
     col = F.col(status) if isinstance(status, str) else status
     return F.coalesce(col.isin(*KEPT_STATUSES), F.lit(False))

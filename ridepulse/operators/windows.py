@@ -39,11 +39,6 @@ def tumbling_window(df: DataFrame, seconds: int = 3600, time: str = "publish_tim
     return with_window(df, seconds, time).select("*", *bounds()).drop(WINDOW)
 
 
-def first_by(order: list[str], value: str) -> Column:
-    """Value of the row first by ``order`` (an associative, combinable reduction)."""
-    return F.min(F.struct(*[F.col(c) for c in order], F.col(value).alias("v")))["v"]
-
-
 def ride_groups(
     kept: DataFrame,
     keys: tuple[str, ...] = (WINDOW, "ride_status"),

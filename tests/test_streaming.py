@@ -255,3 +255,16 @@ def test_append_once_finishes_a_partial_commit(spark, scratch):
     assert T.append_once(rows, path, "job", 5)
     assert not T.append_once(rows, path, "job", 5)
     assert sorted(r["count"] for r in spark.read.parquet(path).collect()) == list(range(6))
+
+
+def test_run_job_processes_what_has_landed(spark, scratch):
+    landing = Landing(spark, scratch)
+    targets = make_targets(spark, os.path.join(scratch, "tables"))
+    landing.land(set(range(1, 13)))
+    progress = J.run_job(spark, landing.path, os.path.join(scratch, "cp"), targets,
+                         JobOptions(deduplicate=False, archive=True, max_files_per_trigger=1))
+    assert len(progress) == 2
+    assert status_rows(spark, targets) == [("07:00:00", "dropoff", 2), ("07:00:00", "pickup", 4),
+                                           ("08:00:00", "pickup", 2), ("09:00:00", "dropoff", 1)]
+    assert spark.read.parquet(targets.rejects).count() == 0
+    assert spark.read.parquet(targets.filtered_records).count() == 9
