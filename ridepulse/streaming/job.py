@@ -168,10 +168,7 @@ def run_job(spark: SparkSession, source: str, checkpoint: str, targets: Targets,
     queries = [start_aggregates(spark, source, checkpoint, targets, options, True, fmt=fmt)]
     if targets.rejects or (options.archive and targets.filtered_records):
         queries.append(start_records(spark, source, checkpoint, targets, options, True, fmt=fmt))
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+    await_all(*queries)
     return {q.name: q.lastProgress for q in queries}
 
 
@@ -257,6 +254,7 @@ def messages_stream(spark: SparkSession, source: str, options: JobOptions, fmt:
 
 
 def await_all(*queries: StreamingQuery) -> None:
+    """Wait for bounded (available-now) queries; re-raise the first failure."""
     for q in queries:
         q.awaitTermination()
         if q.exception() is not None:
