@@ -268,3 +268,12 @@ def test_run_job_processes_what_has_landed(spark, scratch):
                                            ("08:00:00", "pickup", 2), ("09:00:00", "dropoff", 1)]
     assert spark.read.parquet(targets.rejects).count() == 0
     assert spark.read.parquet(targets.filtered_records).count() == 9
+
+
+@pytest.mark.parametrize("dedup", [False, True])
+def test_window_counts_ignore_row_order_and_partitioning(spark, dedup):
+    env = golden_frame(spark, range(1, 14))
+    baseline = sorted(map(tuple, W.window_counts(kept_records(env), dedup).collect()))
+    for parts in (1, 5):
+        shuffled = env.orderBy(F.rand(parts)).repartition(parts)
+        assert sorted(map(tuple, W.window_counts(kept_records(shuffled), dedup).collect())) == baseline
