@@ -28,10 +28,7 @@ def _norm(value):
 
 
 def rows_of(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in frame[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) if not (isinstance(v, float) and pd.isna(v) and not math.isnan(v)) else None
-                         for v in rec))
+    out = [tuple(_norm(v) for v in rec) for rec in frame[columns].itertuples(index=False, name=None)]
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
