@@ -5,16 +5,19 @@ Two documents link when the Jaccard similarity of their sets of distinct
 
 1. Equal sets become one.  Each set keeps *marks*: its shingles whose hash ends
    in enough zero bits, about a hundred at most, all of them for small sets.
-2. A set whose marks hardly occur in any other set cannot link and is left out.
-3. The rest form groups: each set is compared with the one set, among those
-   that lead its marks, that shares most marks; linked sets form a group.
-4. The token-group matrix holds the union of each group's marks.  The marks that
-   a set shares with a union bound its similarity to every member.  Only groups
-   above the bound are opened, and their members compared.
-
-Compared sets are whole sets, so every reported link is exact.  The bounds count
-at least 38 marks where 80 percent should match and ask for 40 percent, which
-loses one link in tens of millions.
+   A set whose marks hardly occur in other sets cannot link and is left out.
+2. The rest are ranked by how many of these sets hold each shingle.  Two linked
+   sets share one of the rarest shingles of both.
+3. Each set is compared with the one set, among those that lead its marks, that
+   shares most marks.  Linked sets form a group, as do unlinked ones with the
+   same leader; large groups are divided into parts.
+4. The token-group matrix tells which parts hold a set's rarest shingles.  Such a
+   part gives a bound, the set's overlap with the union of the part's shingles.
+   Only parts above the bound are opened, and their members compared.
+
+Steps 2 to 4 use whole sets and are exact.  Step 1 expects 80 percent of a sample
+of at least 38 marks and leaves a set out when the share found lies 5.5 standard
+deviations below, which loses about one link in ten million.
 """
 
 from __future__ import annotations
@@ -34,7 +37,9 @@ from ridepulse.sources.tables import read_table
 WORDS = 5
 PERCENT = 80
 MARKS = 96
-SHARED_MARKS_PERCENT = 40
+DEVIATIONS = 5.5
+#: Members of a group's part, and sets compared with a part at once, on average.
+PART, BLOCK = 256, 256
 
 _VALUES = bw.byte_values(bw.SPACES)
 
@@ -85,34 +90,58 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 1024):
             part = batch.slice(at, 1024)
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([h.tobytes() for h in text_shingles(part.column(1))], pa.binary())],
-                                             ["set_key", "shingles"])
+            sets = list(text_shingles(part.column(1)))
+            ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([part.column(0), lists], ["set_key", "shingles"])
+
+
+def _is_link(both: np.ndarray | int, x: int, y: np.ndarray | int) -> np.ndarray | bool:
+    return 100 * both >= PERCENT * (x + y - both)
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
         for x, y in zip(batch.column(2), batch.column(3), strict=True):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(100 * both >= PERCENT * (len(x) + len(y) - both))
+            x, y = x.values.to_numpy(), y.values.to_numpy()
+            keep.append(_is_link(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y)))
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) whose whole sets are similar enough."""
-    one = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x"))
-    other = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "x", "y").mapInArrow(_linked, "a long, b long")
-
-
-def _enough(shared: Column, tested: Column, mask: Column) -> Column:
-    """Whether so many shared marks allow a link: PERCENT of a set that is all marks, else a safe part of it."""
-    return 100 * shared >= tested * F.when(mask == 0, PERCENT).otherwise(SHARED_MARKS_PERCENT)
+def _sets_of(rows: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    keys, components, sets = rows.values.flatten()
+    return keys.to_numpy(), components.to_numpy(), [s.values.to_numpy() for s in sets]
 
 
-def _counted(mark: Column, mask: Column) -> Column:
-    return F.count_if(mark.bitwiseAND(mask) == 0)
+def _open_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between asking sets and members of a part, one for each other component that a set links with."""
+    for batch in batches:
+        links: list[tuple[int, int]] = []
+        for asking, members in zip(batch.column(0), batch.column(1), strict=True):
+            keys, components, sets = _sets_of(members)
+            sizes = np.array([len(s) for s in sets])
+            held = np.concatenate(sets)
+            order = np.argsort(held, kind="stable")
+            held, owner = held[order], np.repeat(np.arange(len(sets)), sizes)[order]
+            for key, component, own in zip(*_sets_of(asking), strict=True):
+                low, high = np.searchsorted(held, own, "left"), np.searchsorted(held, own, "right")
+                if not _is_link(int((high > low).sum()), len(own), len(own)):
+                    continue  # the union bounds the overlap with each member of at least this size
+                spans = (high - low)[high > low]
+                at = np.repeat(low[high > low] - np.cumsum(spans) + spans, spans) + np.arange(spans.sum())
+                both = np.bincount(owner[at], minlength=len(sets))
+                found = np.flatnonzero(_is_link(both, len(own), sizes) & (components != component))
+                found = found[np.unique(components[found], return_index=True)[1]]
+                links += [(int(key), int(k)) for k in keys[found]]
+        yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def _enough_marks(shared: Column, tested: Column, mask: Column) -> Column:
+    """Whether a set with so many shared marks among those tested may link."""
+    share = PERCENT / 100
+    sampled = shared >= share * tested - DEVIATIONS * F.sqrt(share * (1 - share) * tested)
+    return F.when(mask == 0, 100 * shared >= PERCENT * tested).otherwise(sampled)
 
 
 def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -127,51 +156,79 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         _mark_sets, f"doc_id {id_type}, n_shingles long, set_key long, mask long, tested long, marks array<long>"))
     marks = marked.select("set_key", "mask", "tested", F.explode("marks").alias("mark"))
     common = marks.groupBy("mark").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low < high").select("mark")
-    held = F.filter("marks", lambda m: m.bitwiseAND(F.col("mask")) == 0)
+    tested = F.filter("marks", lambda m: m.bitwiseAND(F.col("mask")) == 0)
     able = materialize(marks.join(common, "mark").groupBy("set_key", "mask", "tested").agg(F.collect_set("mark").alias("marks"))
-                       .where(_enough(F.size(held), F.col("tested"), F.col("mask"))))
-    first = marked.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    texts = rows.join(first.join(able.select("set_key"), "set_key"), "doc_id").select("set_key", "text")
-    sets = materialize(texts.mapInArrow(_whole_sets, "set_key long, shingles binary"))
+                       .where(_enough_marks(F.size(tested), F.col("tested"), F.col("mask"))))
+    first = marked.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
+    texts = rows.join(first.join(able.select("set_key"), "set_key"), F.col("doc_id") == F.col("first_id")).select("set_key", "text")
+    sets = materialize(texts.mapInArrow(_whole_sets, "set_key long, shingles array<long>"))
+
+    near = _ranked(sets)
+    leaders = _leaders(able.join(near.select("set_key"), "set_key"))
+    links = materialize(_compare(leaders, sets))
+    groups = (near.select("set_key").join(connected_components(links).withColumnRenamed("node", "set_key"), "set_key", "left")
+              .join(leaders.select(F.col("a").alias("set_key"), F.col("b").alias("leader")), "set_key", "left")
+              .select("set_key", F.coalesce("component", "set_key").alias("component"), F.col("component").isNotNull().alias("linked"),
+                      F.coalesce("component", "leader", "set_key").alias("grp")))
+    links = links.union(_links_between(near, sets, groups))
 
-    groups, links = _grouped(able, sets)
-    links = links.union(_open_groups(able, sets, groups))
     components = connected_components(links)
-    named = components.join(first, F.col("node") == F.col("set_key")).groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    named = components.join(first, F.col("node") == F.col("set_key")).groupBy("component").agg(F.min("first_id").alias("component_id"))
     linked = components.join(named, "component").select(F.col("node").alias("set_key"), "component_id")
-    copies = first.select("set_key", F.col("doc_id").alias("first_id"))
-    return (marked.select("doc_id", "n_shingles", "set_key").join(copies, "set_key", "left").join(linked, "set_key", "left")
+    return (marked.select("doc_id", "n_shingles", "set_key").join(first, "set_key", "left").join(linked, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "first_id", "doc_id").alias("component_id")))
 
 
-def _grouped(able: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Groups (node, component) of sets that link with a leading set, and these links."""
-    marks = able.select("set_key", "mask", "tested", F.explode("marks").alias("mark"))
+def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose whole sets are similar enough."""
+    one = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x"))
+    other = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("y"))
+    return pairs.join(one, "a").join(other, "b").select("a", "b", "x", "y").mapInArrow(_linked, "a long, b long")
+
+
+def _ranked(sets: DataFrame) -> DataFrame:
+    """Sets that can link, with the shingles to find them by: ``asks`` as the smaller set of a link, ``answers`` as the larger.
+
+    Of a set's shingles, ranked by how many sets hold them, a link can miss as
+    many as its least overlap allows, so it has one of the next.  Shingles of
+    one set come first and match nothing; they only use up the allowance.
+    """
+    shingles = sets.select("set_key", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    held = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    ranked = shingles.join(held, "shingle").groupBy("set_key", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("held"))
+
+    def rarest(least: Column) -> Column:
+        return F.slice(F.col("held.shingle"), F.lit(1), F.greatest(F.size("held") - F.ceil(least).cast("int") + 1, F.lit(0)))
+
+    smaller = F.col("n") * F.lit(2 * PERCENT) / F.lit(100 + PERCENT)
+    larger = F.col("n") * F.lit(PERCENT) / F.lit(100)
+    return materialize(ranked.where(F.size("held") >= larger).select("set_key", rarest(smaller).alias("asks"), rarest(larger).alias("answers")))
+
+
+def _leaders(able: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a set and the leading set that shares most of its marks."""
+    marks = able.select("set_key", F.explode("marks").alias("mark"))
     leaders = marks.groupBy("mark").agg(F.min_by("set_key", F.xxhash64("set_key")).alias("leader"))
-    near = (marks.join(leaders, "mark").where("set_key != leader").groupBy("set_key", "leader", "tested", "mask")
-            .agg(_counted(F.col("mark"), F.col("mask")).alias("shared")).where(_enough(F.col("shared"), F.col("tested"), F.col("mask"))))
-    best = near.groupBy(F.col("set_key").alias("a")).agg(F.max_by("leader", F.struct("shared", "leader")).alias("b"))
-    links = materialize(_compare(best, sets))
-    return materialize(connected_components(links)), links
-
-
-def _open_groups(able: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links between sets of different groups."""
-    placed = able.join(groups, F.col("set_key") == F.col("node"), "left").select("set_key", "mask", "tested", "marks", F.coalesce("component", "set_key").alias("grp"))
-    sizes = placed.groupBy("grp").agg(F.count(F.lit(1)).alias("members"))
-    placed = materialize(placed.join(sizes, "grp"))
-    marks = placed.select("set_key", "mask", "tested", "grp", "members", F.explode("marks").alias("mark"))
-    matrix = marks.groupBy("mark", F.col("grp").alias("other"), F.col("members").alias("others")).agg(F.lit(1).alias("held"))
-    # Marks of a single group bound nothing; of two groups, the smaller one's members ask.
-    split = matrix.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark")
-    asks = F.struct("members", "grp") < F.struct("others", "other")
-    opened = (marks.join(split, "mark").join(matrix.drop("held"), "mark").where(asks).groupBy("set_key", "mask", "tested", "other")
-              .agg(_counted(F.col("mark"), F.col("mask")).alias("shared")).where(_enough(F.col("shared"), F.col("tested"), F.col("mask"))))
-    members = placed.select(F.col("grp").alias("other"), F.col("set_key").alias("b"), F.col("marks").alias("theirs"))
-    common = F.size(F.filter(F.array_intersect("marks", "theirs"), lambda m: m.bitwiseAND(F.col("mask")) == 0))
-    pairs = (opened.join(placed.select("set_key", "marks"), "set_key").join(members, "other")
-             .where(_enough(common, F.col("tested"), F.col("mask"))).select(F.col("set_key").alias("a"), "b"))
-    return _compare(pairs, sets)
+    shared = marks.join(leaders, "mark").where("set_key != leader").groupBy("set_key", "leader").count()
+    return materialize(shared.groupBy(F.col("set_key").alias("a")).agg(F.max_by("leader", F.struct("count", "leader")).alias("b")))
+
+
+def _links_between(near: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links between sets of different components."""
+    parts = groups.groupBy("grp").agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts"))
+    placed = materialize(groups.join(parts, "grp").withColumn("part", F.pmod(F.xxhash64("set_key"), F.col("parts"))).drop("parts"))
+    keyed = near.join(placed, "set_key")
+    matrix = keyed.select(F.explode("answers").alias("shingle"), F.col("grp").alias("in_grp"), F.col("part").alias("in_part")).distinct()
+    asking = keyed.select("set_key", "grp", "linked", F.explode("asks").alias("shingle"))
+    # Members of a linked group need no further links among themselves.
+    opened = materialize(asking.join(matrix, "shingle").where("grp != in_grp or not linked").select("set_key", "in_grp", "in_part").distinct())
+    blocks = opened.groupBy("in_grp", "in_part").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    whole = placed.join(sets, "set_key").select("set_key", "grp", "part", F.struct("set_key", "component", "shingles").alias("row"))
+    asked = (opened.join(blocks, ["in_grp", "in_part"]).join(whole.select("set_key", "row"), "set_key")
+             .groupBy("in_grp", "in_part", F.pmod(F.xxhash64("set_key", F.lit(1)), F.col("blocks")).alias("block")).agg(F.collect_list("row").alias("asking")))
+    members = (whole.join(blocks, (F.col("grp") == F.col("in_grp")) & (F.col("part") == F.col("in_part")), "left_semi")
+               .groupBy(F.col("grp").alias("in_grp"), F.col("part").alias("in_part")).agg(F.collect_list("row").alias("members")))
+    return asked.join(members, ["in_grp", "in_part"]).select("asking", "members").mapInArrow(_open_parts, "a long, b long")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
