@@ -114,11 +114,19 @@ def _sets_of(rows: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, list[np.ndarr
     return keys.to_numpy(), components.to_numpy(), [s.values.to_numpy() for s in sets]
 
 
+def _root(joined: dict[int, int], node: int) -> int:
+    while node in joined:
+        joined[node] = joined.get(joined[node], joined[node])
+        node = joined[node]
+    return node
+
+
 def _open_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between asking sets and members of a part, one for each other component that a set links with."""
+    """Links between asking sets and members of a part, as few as connect the same components."""
     for batch in batches:
         links: list[tuple[int, int]] = []
         for asking, members in zip(batch.column(0), batch.column(1), strict=True):
+            joined: dict[int, int] = {}
             keys, components, sets = _sets_of(members)
             sizes = np.array([len(s) for s in sets])
             held = np.concatenate(sets)
@@ -132,8 +140,11 @@ def _open_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 at = np.repeat(low[high > low] - np.cumsum(spans) + spans, spans) + np.arange(spans.sum())
                 both = np.bincount(owner[at], minlength=len(sets))
                 found = np.flatnonzero(_is_link(both, len(own), sizes) & (components != component))
-                found = found[np.unique(components[found], return_index=True)[1]]
-                links += [(int(key), int(k)) for k in keys[found]]
+                for i in found[np.unique(components[found], return_index=True)[1]]:
+                    one, other = _root(joined, int(component)), _root(joined, int(components[i]))
+                    if one != other:
+                        joined[one] = other
+                        links.append((int(key), int(keys[i])))
         yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
