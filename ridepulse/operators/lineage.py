@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the session's checkpoint folder and read it back.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, for data that several tasks or jobs read.
 
-    On a cluster the folder must be shared storage, named by
-    ``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``.  Only a
-    local session without one gets a fresh temporary folder.
+    On a cluster it must be shared storage, named by ``spark.checkpoint.dir``
+    or ``SparkContext.setCheckpointDir``.  Only a local session without one gets
+    a fresh temporary folder.
     """
-    spark = df.sparkSession
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -24,4 +23,10 @@ def materialize(df: DataFrame) -> DataFrame:
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
         else:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+    return sc.getCheckpointDir()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder and read it back."""
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
