@@ -112,7 +112,7 @@ def fit_proposals(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     proposed = F.concat(*[proposals(F.col("text"), k) for k in KINDS])
     spans = texts.select("id", bind(strict, lambda s: F.transform(proposed, lambda p: F.struct(
         p["features"].alias("features"), F.exists(s, lambda b: (b["kind"] == p["kind"]) & (b["start"] == p["start"]) & (b["stop"] == p["stop"])).alias("confirmed")))).alias("p"))
-    rows = spans.select("id", F.explode("p").alias("p")).select("id", "p.features", "p.confirmed").orderBy("id", "features").collect()
+    rows = sorted(spans.select(F.explode("p").alias("p")).select("p.features", "p.confirmed").collect())
     x = np.array([r.features for r in rows]).reshape(len(rows), FEATURES)
     y = np.array([r.confirmed for r in rows], float)
     learn = np.arange(len(rows)) % 2 == 0

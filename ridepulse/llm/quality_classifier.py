@@ -61,17 +61,39 @@ def token_ids(text: str, tokens: dict[str, int]) -> list[int]:
             for word, before in zip(words, ["", *words], strict=False)]
 
 
-def pool(vectors: np.ndarray, ids: list[int]) -> np.ndarray:
+def frequent_tokens(texts: list[str]) -> list[str]:
+    """Tokens in lower case that stand in MIN_TEXTS texts or more.
+
+    Texts are first counted by hash, so that only tokens that may be frequent
+    are held in memory.
+    """
+    def hashes(found: set[str]) -> np.ndarray:
+        return np.array([hash(t) & 0xFFFFF for t in found], np.int64)
+
+    def tokens_of(text: str) -> set[str]:
+        return {w.lower() for w in TOKEN.findall(text)}
+
+    by_hash = np.zeros(1 << 20, np.int32)
+    for text in texts:
+        by_hash[hashes(tokens_of(text))] += 1
+    seen: Counter = Counter()
+    for text in texts:
+        found = tokens_of(text)
+        seen.update(t for t, n in zip(found, by_hash[hashes(found)], strict=True) if n >= MIN_TEXTS)
+    return sorted(t for t, n in seen.items() if n >= MIN_TEXTS)
+
+
+def pool(vectors: np.ndarray, ids: list[int] | np.ndarray) -> np.ndarray:
     """Mean vector of the tokens; a text without tokens is the zero vector."""
-    return vectors[ids].mean(axis=0) if ids else np.zeros(vectors.shape[1], vectors.dtype)
+    return vectors[ids].mean(axis=0) if len(ids) else np.zeros(vectors.shape[1], vectors.dtype)
 
 
-def word_vectors(texts: list[list[int]], size: int, rng: np.random.Generator) -> np.ndarray:
+def word_vectors(texts: list[np.ndarray], size: int, rng: np.random.Generator) -> np.ndarray:
     """Random vector of each token, plus the damped sum of its neighbours' random vectors."""
     index = np.zeros((size, SIZE), np.float32)
     for row in index:
         row[rng.choice(SIZE, NONZERO, replace=False)] = rng.choice([-1.0, 1.0], NONZERO)
-    ids = np.array([i for text in texts for i in [*text, -1]], np.int64)
+    ids = np.concatenate([part for text in texts for part in (text, [-1])] or [[]]).astype(np.int64)
     context = np.zeros_like(index)
     for shift in range(1, NEIGHBOURS + 1):
         for near, far in ((ids[:-shift], ids[shift:]), (ids[shift:], ids[:-shift])):
@@ -108,9 +130,8 @@ def train_network(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> lis
 def fit(texts: list[str], labels: list[int], seed: int = 7) -> QualityModel:
     """Train on texts labelled 1 (good) or 0.  Without both labels, every text gets the share of label 1."""
     rng = np.random.default_rng(seed)
-    seen = Counter(token for text in texts for token in {w.lower() for w in TOKEN.findall(text)})
-    tokens = {token: i for i, token in enumerate(sorted(t for t, n in seen.items() if n >= MIN_TEXTS), start=4)}
-    ids = [token_ids(text, tokens) for text in texts]
+    tokens = {token: i for i, token in enumerate(frequent_tokens(texts), start=4)}
+    ids = [np.array(token_ids(text, tokens), np.int32) for text in texts]
     vectors = word_vectors(ids, len(tokens) + 4, rng)
     x, y = np.stack([pool(vectors, i) for i in ids]) if ids else np.zeros((0, SIZE)), np.array(labels, float)
     if len(set(labels)) < 2:
