@@ -75,16 +75,16 @@ RAW_FIELDS = tuple(f.name for f in RAW_SCHEMA.fields)
 _INT64_MIN, _INT64_MAX = -(2**63), 2**63 - 1
 _VARIANT_INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 # A text that is a whole integer and nothing else.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # An ISO-8601 date-time: date, then optionally a time (optional seconds and
 # fraction) with an optional offset.
 ISO_DATETIME = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
     r"(?:[T ]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?)"
-    r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?$"
+    r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?\z"
 )
 # The end of a valid date-time that carries its offset.
-_ENDS_WITH_OFFSET = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+_ENDS_WITH_OFFSET = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 
 
 # ---------------------------------------------------------------- exact tier
@@ -227,12 +227,11 @@ def fast_fields(obj: Column) -> dict[str, Column]:
 def wrapped_payload(data: Column) -> Column:
     """Strict Variant of ``[payload]`` when the fast tier may decide, else NULL."""
     text = data.cast("string")
-    candidate = (
-        F.is_valid_utf8(data)
-        & (F.instr(text, "]") == 0)
-        & F.regexp_like(text, F.lit(r"^[ \t\n\r]*\{"))
-    )
-    return F.when(candidate, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    candidate = F.is_valid_utf8(data) & F.regexp_like(text, F.lit(r"^[ \t\n\r]*\{"))
+    # A payload holding ``]`` could close the array itself; then it does not
+    # also parse as the value of an object's key.
+    whole = (F.instr(text, "]") == 0) | F.try_parse_json(F.concat(F.lit('{"p":'), text, F.lit("}"))).isNotNull()
+    return F.when(candidate & whole, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
 
 
 def fast_decided(wrapped: Column) -> Column:

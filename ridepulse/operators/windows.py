@@ -65,7 +65,11 @@ def window_counts(kept: DataFrame, deduplicate: bool, seconds: int = 3600) -> Da
     ``kept`` holds one row per kept message with ``publish_time``,
     ``message_id``, ``ride_id``, ``ride_status`` and ``passenger_count``.
     """
-    windowed = with_window(kept, seconds)
+    return count_windows(with_window(kept, seconds), deduplicate)
+
+
+def count_windows(windowed: DataFrame, deduplicate: bool) -> DataFrame:
+    """`window_counts` of records that hold their ``window`` already."""
     pickup = F.col("ride_status") == F.lit("pickup")
     passengers = F.sum(F.when(pickup, F.col("passenger_count"))).cast("bigint")
     if deduplicate:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ridepulse.functions.timecols import instant, seconds_between, window_start
 from ridepulse.operators import windows as W
-from ridepulse.operators.joins import interval_join
 from ridepulse.plans.profile import lag_distribution
 from ridepulse.sources.tables import read_table
 
@@ -80,6 +79,26 @@ def archive_in_windows(archive: DataFrame, window_seconds: int = 3600) -> DataFr
     return W.with_window(archive.where(F.col("timestamp").isNotNull()), window_seconds, time="timestamp")
 
 
+def rows_in_windows(archive: DataFrame, windows: DataFrame) -> DataFrame:
+    """Archive rows with each stored window of their status that holds their time.
+
+    Time is cut into buckets as long as the window.  An aligned window is one
+    bucket and another lies in two, so rows and windows meet by length, bucket
+    and status, whatever lengths are stored.
+    """
+    def bucket(time: Column, length: Column) -> Column:
+        return F.floor(F.unix_micros(time) / length).cast("bigint")
+
+    length = F.unix_micros("window_end") - F.unix_micros("window_start")
+    last = F.floor((F.unix_micros("window_end") - 1) / F.col("length")).cast("bigint")
+    placed = windows.withColumn("length", length).where("length > 0").withColumn(
+        "bucket", F.explode(F.sequence(bucket(F.col("window_start"), F.col("length")), last)))
+    lengths = [r.length for r in placed.select("length").distinct().collect()]  # the window lengths ever launched
+    timed = archive.withColumn("length", F.explode(F.array(*[F.lit(n) for n in lengths]).cast("array<bigint>")))
+    inside = (F.col("timestamp") >= F.col("window_start")) & (F.col("timestamp") < F.col("window_end"))
+    return timed.withColumn("bucket", bucket(F.col("timestamp"), F.col("length"))).join(placed, ["length", "bucket", "ride_status"]).where(inside)
+
+
 def audit_reconcile(spark: SparkSession, folder: str, window_seconds: int = 3600) -> DataFrame:
     """Stored status counts against counts recomputed from the archive, per
     window and status, with a verdict.
@@ -96,12 +115,7 @@ def audit_reconcile(spark: SparkSession, folder: str, window_seconds: int = 3600
     )
     archive = read_table(spark, folder, ARCHIVE).where(F.col("timestamp").isNotNull()).select(
         "ride_id", "timestamp", "ride_status")
-    # Archive rows per stored window: an interval join, as stored windows
-    # may have any length.
-    in_stored = interval_join(
-        archive, stored.select(*keys), time="timestamp", start="window_start", end="window_end",
-        keys=[("ride_status", "ride_status")], carry=["window_start", "window_end"],
-    ).groupBy(*keys).agg(
+    in_stored = rows_in_windows(archive, stored.select(*keys)).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("archive_raw"),
         distinct_with_null("ride_id").alias("archive_distinct"),
     )

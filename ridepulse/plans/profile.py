@@ -167,11 +167,11 @@ def approx_lag_quantiles(spark: SparkSession, folder: str, window_seconds: int =
 
 
 def approx_distinct_rides(spark: SparkSession, folder: str, window_seconds: int = 3600,
-                          relative_error: float = 0.01, subscription: str = M.LIVE) -> DataFrame:
-    """Per publish hour, an HyperLogLog++ estimate of distinct ride ids."""
+                          subscription: str = M.LIVE) -> DataFrame:
+    """Per publish hour, an estimate of distinct ride ids from a Theta sketch, exact for few ids."""
     recs = D.accepted(decoded(spark, folder, subscription)).where(F.col("ride_id").isNotNull())
     agg = recs.groupBy(W.window_of("publish_time", window_seconds).alias("w")).agg(
-        F.approx_count_distinct("ride_id", relative_error).alias("rides_estimate")
+        F.theta_sketch_estimate(F.theta_sketch_agg("ride_id")).alias("rides_estimate")
     )
     return agg.select(F.col("w.start").alias("window_start"), "rides_estimate")
 

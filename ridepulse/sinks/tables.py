@@ -59,6 +59,10 @@ DUPLICATE_LOG_SCHEMA = T.StructType([
 ])
 
 
+RIDE_GROUPS_SCHEMA = ("window_start timestamp, window_end timestamp, ride_status string, ride_id string, message_id long, "
+                      "publish_time timestamp, passenger_count long, copies long")
+
+
 class TableMissing(FileNotFoundError):
     """The target table does not exist; the job does not create targets."""
 
@@ -73,7 +77,7 @@ def exists(fs: pafs.FileSystem, path: str) -> bool:
     return fs.get_file_info(path).type != pafs.FileType.NotFound
 
 
-def create_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
+def create_table(spark: SparkSession, path: str, schema: T.StructType | str) -> None:
     """Create an empty table (the one-time setup step before a job appends)."""
     fs, root = filesystem(path)
     if exists(fs, root):
@@ -112,12 +116,14 @@ def append_once(df: DataFrame, path: str, sink_id: str, batch_id: int,
         return False
     staging = f"{root}/_staging/{sink_id}/{batch_id}"
     manifest = f"{staging}/_manifest"
-    if not exists(fs, manifest):
+    if not fs.get_file_info(manifest).size:  # none, or an empty one
         attempt = uuid.uuid4().hex
         conform(df, schema).write.parquet(f"{staging}/{attempt}")
         fs.create_dir(staging, recursive=True)
-        with fs.open_output_stream(manifest) as out:
+        # Written under another name first: a crash leaves no half-written manifest.
+        with fs.open_output_stream(f"{manifest}-{attempt}") as out:
             out.write(attempt.encode())
+        fs.move(f"{manifest}-{attempt}", manifest)
     with fs.open_input_stream(manifest) as src:
         attempt = src.read().decode()
     selector = pafs.FileSelector(f"{staging}/{attempt}", allow_not_found=True)

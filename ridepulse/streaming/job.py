@@ -2,23 +2,28 @@
 the per-ride lookup, each a checkpointed Structured Streaming query.
 
 Aggregates query
-    envelopes -> one per message, watermark on publish time -> decode ->
-    keep exactly ``pickup``/``dropoff`` -> tumbling window on publish time ->
-    (with deduplication) one group per window, status and ride id holding its
-    first record -> stateful aggregate in append mode.  A window's rows are
-    emitted once, in the micro-batch where the watermark passes its end, and
-    ``foreachBatch`` rolls them up to one row per window and status and
+    envelopes -> watermark on publish time -> decode -> keep exactly
+    ``pickup``/``dropoff`` -> tumbling window on publish time -> one row of
+    state per window and message, so redelivered copies count once.  A record
+    delivered late still counts while its window is open.  A window's rows
+    are emitted once, in the micro-batch where the watermark passes its end,
+    and ``foreachBatch`` rolls them up to one row per window and status and
     appends them, exactly once, to ``status_counts`` and (pickups) to
-    ``passenger_counts``.  The watermark advances with every message of the
-    subscription, enroute and rejected ones included, because the decode
-    ends in a metrics node that keeps the status filter above it.
+    ``passenger_counts``.  Records for closed windows are left out; the
+    query's progress reports their number as ``numRowsDroppedByWatermark``.
+    The watermark advances with every message of the subscription, enroute
+    and rejected ones included, because the decode ends in a metrics node
+    that keeps the status filter above it.
 
 Records query
-    envelopes -> one per message -> decode; each micro-batch appends the
-    rejects (with reason and missing key) to the quarantine table and, when
+    envelopes -> decode -> rejects with their bytes, kept records without ->
+    one per message, however late; each micro-batch appends the rejects
+    (with reason and missing key) to the quarantine table and, when
     archiving, the kept records stamped with the processing time to
-    ``filtered_records``.  It keeps no window state, so the archive is
-    written as messages arrive rather than when windows close.
+    ``filtered_records``.
+
+Only decoded rows that are written or counted are shuffled or held in state,
+never the payloads of other messages.
 """
 
 from __future__ import annotations
@@ -31,11 +36,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridepulse.operators import decode as D
 from ridepulse.operators import windows as W
-from ridepulse.operators.records import PICKUP, filter_status, processing_stamp
-from ridepulse.sinks import lookup as L
+from ridepulse.operators.records import PICKUP, filter_status, is_kept, processing_stamp
 from ridepulse.sinks.tables import append_once, table_schema
 from ridepulse.streaming.options import JobOptions, pin
-from ridepulse.streaming.source import deliver_once, envelope_stream
+from ridepulse.streaming.source import deliver_once, envelope_stream, of_feed
 
 
 @dataclass(frozen=True)
@@ -53,44 +57,22 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-def kept_stream(spark: SparkSession, source: str, options: JobOptions, fmt: str = "parquet") -> DataFrame:
-    """Kept pickup and dropoff records of the stream, one per message."""
-    stream = envelope_stream(spark, source, fmt, options.max_files_per_trigger)
-    once = deliver_once(stream, options.subscription, options.delay_seconds, options.start_at)
-    return filter_status(D.accepted(D.decode(once)))
-
-
-def window_groups(kept: DataFrame, options: JobOptions) -> DataFrame:
-    """The stateful aggregate: per window and status (and ride id when
-    deduplicating), rows emitted once the window has closed."""
-    windowed = W.with_window(kept, options.window_seconds)
-    if options.deduplicate:
-        return W.ride_groups(windowed)
-    pickup = F.col("ride_status") == F.lit(PICKUP)
-    return windowed.groupBy(W.WINDOW, "ride_status").agg(
-        F.count(F.lit(1)).alias("raw"),
-        F.sum(F.when(pickup, F.col("passenger_count"))).cast("bigint").alias("sum_passengers"),
-    )
+def decoded_stream(spark: SparkSession, source: str | DataFrame, options: JobOptions, fmt: str = "parquet",
+                   event_time: bool = False) -> DataFrame:
+    """The subscription's messages with verdict and fields, copies included."""
+    stream = of_feed(envelope_stream(spark, source, fmt, options.max_files_per_trigger), options.subscription, options.start_at)
+    if event_time:
+        stream = stream.withWatermark("publish_time", f"{float(options.delay_seconds)} seconds")
+    return D.decode(stream)
 
 
-def rollup_closed(groups: DataFrame, deduplicate: bool) -> DataFrame:
-    """One row per closed window and status: count, raw, distinct, dropped and
-    the pickup passenger sum."""
-    if deduplicate:
-        pickup = F.col("ride_status") == F.lit(PICKUP)
-        per = groups.groupBy(W.WINDOW, "ride_status").agg(
-            F.count(F.lit(1)).alias("distinct"),
-            F.sum("copies").cast("bigint").alias("raw"),
-            F.sum(F.when(pickup, F.col("passenger_count"))).cast("bigint").alias("sum_passengers"),
-        )
-        count = F.col("distinct")
-    else:
-        per = groups.withColumn("distinct", F.col("raw"))
-        count = F.col("raw")
-    return per.select(
-        *W.bounds(), "ride_status", count.alias("count"), "raw", "distinct",
-        (F.col("raw") - F.col("distinct")).alias("dropped"), "sum_passengers",
-    )
+def window_messages(spark: SparkSession, source: str | DataFrame, options: JobOptions, fmt: str = "parquet") -> DataFrame:
+    """The stateful aggregate: kept messages of each window, each once, emitted
+    when the window has closed."""
+    kept = filter_status(D.accepted(decoded_stream(spark, source, options, fmt, event_time=True)))
+    first = F.first(F.struct("publish_time", "passenger_count")).alias("copy")  # copies are equal
+    grouped = W.with_window(kept, options.window_seconds).groupBy(W.WINDOW, "ride_status", "ride_id", "message_id").agg(first)
+    return grouped.select(W.WINDOW, "ride_status", "ride_id", "message_id", "copy.*")
 
 
 def _target_schemas(spark: SparkSession, *paths: str | None) -> dict:
@@ -98,19 +80,19 @@ def _target_schemas(spark: SparkSession, *paths: str | None) -> dict:
     return {path: table_schema(spark, path) for path in paths if path is not None}
 
 
-def start_aggregates(spark: SparkSession, source: str, checkpoint: str, targets: Targets,
+def start_aggregates(spark: SparkSession, source: str | DataFrame, checkpoint: str, targets: Targets,
                      options: JobOptions, available_now: bool = False,
                      interval: str = "30 seconds", fmt: str = "parquet") -> StreamingQuery:
     """Start the aggregates query; targets must exist."""
     schemas = _target_schemas(spark, targets.status_counts, targets.passenger_counts, targets.duplicate_log)
     options = pin(checkpoint, options)
-    groups = window_groups(kept_stream(spark, source, options, fmt), options)
+    messages = window_messages(spark, source, options, fmt)
     sink = f"{options.job_id}-windows"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # A micro-batch closes a handful of windows: one file per table and
         # batch keeps the tables free of small files.
-        closed = rollup_closed(batch, options.deduplicate).coalesce(1).persist()
+        closed = W.count_windows(batch, options.deduplicate).coalesce(1).persist()
         try:
             if closed.isEmpty():
                 return
@@ -122,22 +104,24 @@ def start_aggregates(spark: SparkSession, source: str, checkpoint: str, targets:
         finally:
             closed.unpersist()
 
-    writer = groups.writeStream.outputMode("append").foreachBatch(write).option(
+    writer = messages.writeStream.outputMode("append").foreachBatch(write).option(
         "checkpointLocation", f"{checkpoint}/windows"
     ).queryName(f"ride_windows_{options.job_id}")
     return _trigger(writer, available_now, interval).start()
 
 
-def start_records(spark: SparkSession, source: str, checkpoint: str, targets: Targets,
+def start_records(spark: SparkSession, source: str | DataFrame, checkpoint: str, targets: Targets,
                   options: JobOptions, available_now: bool = False,
                   interval: str = "30 seconds", fmt: str = "parquet") -> StreamingQuery:
     """Start the records query: rejects always, the archive when asked."""
     archive = targets.filtered_records if options.archive else None
     schemas = _target_schemas(spark, targets.rejects, archive)
     options = pin(checkpoint, options)
-    stream = envelope_stream(spark, source, fmt, options.max_files_per_trigger)
-    once = deliver_once(stream, options.subscription, options.delay_seconds, options.start_at)
-    decoded = D.decode(once).drop("is_object")
+    decoded = decoded_stream(spark, source, options, fmt)
+    wanted = decoded.where(~F.col("accepted") | is_kept()) if archive else decoded.where(~F.col("accepted"))
+    narrow = wanted.select(*D.RECORD_COLUMNS, "subscription", "accepted", "reason", "missing_field",
+                           F.when(~F.col("accepted"), F.col("data")).alias("data"))
+    once = deliver_once(narrow, options.redelivery_seconds)
     sink = f"{options.job_id}-records"
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -152,13 +136,13 @@ def start_records(spark: SparkSession, source: str, checkpoint: str, targets: Ta
         finally:
             rows.unpersist()
 
-    writer = decoded.writeStream.outputMode("append").foreachBatch(write).option(
+    writer = once.writeStream.outputMode("append").foreachBatch(write).option(
         "checkpointLocation", f"{checkpoint}/records"
     ).queryName(f"ride_records_{options.job_id}")
     return _trigger(writer, available_now, interval).start()
 
 
-def run_job(spark: SparkSession, source: str, checkpoint: str, targets: Targets,
+def run_job(spark: SparkSession, source: str | DataFrame, checkpoint: str, targets: Targets,
             options: JobOptions, fmt: str = "parquet") -> dict:
     """Run the job over everything available now and wait for it to finish.
 
@@ -173,56 +157,45 @@ def run_job(spark: SparkSession, source: str, checkpoint: str, targets: Targets,
 
 
 # ------------------------------------------------------------------ lookups
-LOOKUP_COLUMNS = ("ride_id", "ride_status", "first_message_id", "first_publish_time", "timestamp",
-                  "passenger_count", "copies", "last_publish_time")
-
-
-def _summaries(records: DataFrame) -> DataFrame:
-    first = F.min(F.struct("publish_time", "message_id", "timestamp", "passenger_count"))
-    return records.groupBy("ride_id", "ride_status").agg(
-        first.alias("_first"), F.count(F.lit(1)).alias("copies"), F.max("publish_time").alias("last_publish_time")
-    ).select(
-        "ride_id", "ride_status",
-        F.col("_first.message_id").alias("first_message_id"),
-        F.col("_first.publish_time").alias("first_publish_time"),
-        F.col("_first.timestamp").alias("timestamp"),
-        F.col("_first.passenger_count").alias("passenger_count"),
-        "copies", "last_publish_time",
-    )
+RIDE_EVENTS_SCHEMA = ("ride_id string, ride_status string, first_message_id long, first_publish_time timestamp, "
+                      "timestamp timestamp, passenger_count long, copies long, last_publish_time timestamp")
 
 
-def merge_first_seen(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """New keys insert; existing keys keep the earliest record and add copies."""
-    if current is None:
-        return updates
-    both = current.unionByName(updates)
-    first = F.min(F.struct(
-        F.col("first_publish_time").alias("p"), F.col("first_message_id").alias("m"),
-        F.col("timestamp").alias("t"), F.col("passenger_count").alias("c"),
-    ))
-    return both.groupBy("ride_id", "ride_status").agg(
-        first.alias("_f"), F.sum("copies").cast("bigint").alias("copies"),
-        F.max("last_publish_time").alias("last_publish_time"),
-    ).select(
-        "ride_id", "ride_status", F.col("_f.m").alias("first_message_id"),
-        F.col("_f.p").alias("first_publish_time"), F.col("_f.t").alias("timestamp"),
-        F.col("_f.c").alias("passenger_count"), "copies", "last_publish_time",
-    )
+def summarise_events(records: DataFrame) -> DataFrame:
+    """One row per ride and status of these records: the first record, the number and the last time."""
+    return merge_events(records.select(
+        "ride_id", "ride_status", F.col("message_id").alias("first_message_id"), F.col("publish_time").alias("first_publish_time"),
+        "timestamp", "passenger_count", F.lit(1).cast("bigint").alias("copies"), F.col("publish_time").alias("last_publish_time")))
+
+
+def merge_events(summaries: DataFrame) -> DataFrame:
+    """One row per ride and status from any number of summaries: the earliest record, copies added up."""
+    first = F.min(F.struct("first_publish_time", "first_message_id", "timestamp", "passenger_count")).alias("first")
+    merged = summaries.groupBy("ride_id", "ride_status").agg(
+        first, F.sum("copies").cast("bigint").alias("copies"), F.max("last_publish_time").alias("last_publish_time"))
+    return merged.select("ride_id", "ride_status", "first.first_message_id", "first.first_publish_time", "first.timestamp",
+                         "first.passenger_count", "copies", "last_publish_time")
 
 
-def start_ride_lookup(spark: SparkSession, source: str, checkpoint: str, lookup: str,
+def ride_events(spark: SparkSession, lookup: str) -> DataFrame:
+    """The lookup table: first-seen pickup and dropoff of each ride, merged from
+    the appended summaries.  Writing it to a new table compacts a long one."""
+    return merge_events(spark.read.parquet(lookup))
+
+
+def start_ride_lookup(spark: SparkSession, source: str | DataFrame, checkpoint: str, lookup: str,
                       options: JobOptions, available_now: bool = False,
                       interval: str = "30 seconds", fmt: str = "parquet") -> StreamingQuery:
-    """Merge each micro-batch's kept records into the first-seen lookup table."""
+    """Append each micro-batch's summaries to the lookup table, which must exist."""
+    schema = table_schema(spark, lookup)
     options = pin(checkpoint, options)
-    kept = kept_stream(spark, source, options, fmt).select(
-        "ride_id", "ride_status", "message_id", "publish_time", "timestamp", "passenger_count"
-    )
+    kept = decoded_stream(spark, source, options, fmt).where("accepted").where(is_kept()).select("subscription", *D.RECORD_COLUMNS)
+    once = deliver_once(kept, options.redelivery_seconds)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        L.merge_batch(batch.sparkSession, lookup, batch_id, _summaries(batch), merge_first_seen)
+        append_once(summarise_events(batch), lookup, f"{options.job_id}-lookup", batch_id, schema)
 
-    writer = kept.writeStream.outputMode("append").foreachBatch(write).option(
+    writer = once.writeStream.outputMode("append").foreachBatch(write).option(
         "checkpointLocation", f"{checkpoint}/lookup"
     ).queryName(f"ride_lookup_{options.job_id}")
     return _trigger(writer, available_now, interval).start()
@@ -238,19 +211,27 @@ def start_to_files(df: DataFrame, path: str, checkpoint: str, available_now: boo
     return _trigger(writer, available_now, interval).start()
 
 
-def dedup_groups_stream(spark: SparkSession, source: str, options: JobOptions,
-                        fmt: str = "parquet") -> DataFrame:
-    """Each ride's first pickup or dropoff record per window, with its copy
-    count, emitted when the window closes."""
-    groups = W.ride_groups(W.with_window(kept_stream(spark, source, options, fmt), options.window_seconds))
-    return groups.select(*W.bounds(), "ride_status", "ride_id", "message_id", "publish_time",
-                         "passenger_count", "copies")
+def start_ride_groups(spark: SparkSession, source: str | DataFrame, checkpoint: str, target: str, options: JobOptions,
+                      available_now: bool = False, interval: str = "30 seconds", fmt: str = "parquet") -> StreamingQuery:
+    """Append each ride's first pickup or dropoff record per window, with its
+    number of records, when the window closes."""
+    schema = table_schema(spark, target)
+    options = pin(checkpoint, options)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        groups = W.ride_groups(batch).select("*", *W.bounds())
+        append_once(groups, target, f"{options.job_id}-groups", batch_id, schema)
+
+    writer = window_messages(spark, source, options, fmt).writeStream.outputMode("append").foreachBatch(write).option(
+        "checkpointLocation", f"{checkpoint}/groups"
+    ).queryName(f"ride_groups_{options.job_id}")
+    return _trigger(writer, available_now, interval).start()
 
 
-def messages_stream(spark: SparkSession, source: str, options: JobOptions, fmt: str = "parquet") -> DataFrame:
+def messages_stream(spark: SparkSession, source: str | DataFrame, options: JobOptions, fmt: str = "parquet") -> DataFrame:
     """The subscription's envelopes as a stream, each message once, backlog skipped."""
     stream = envelope_stream(spark, source, fmt, options.max_files_per_trigger)
-    return deliver_once(stream, options.subscription, options.delay_seconds, options.start_at)
+    return deliver_once(of_feed(stream, options.subscription, options.start_at), options.redelivery_seconds)
 
 
 def await_all(*queries: StreamingQuery) -> None:

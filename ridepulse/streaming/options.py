@@ -30,6 +30,8 @@ class JobOptions:
     start_at: str | None = None
     # Watermark delay: how long after a window ends late messages still count.
     delay_seconds: float = 20.0
+    # How long after its first delivery a redelivered copy of a message is recognised.
+    redelivery_seconds: float = 86_400.0
     max_files_per_trigger: int | None = None
     # Identifies this job's commits in its target tables.
     job_id: str = ""

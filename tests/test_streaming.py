@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from ridepulse.operators import windows as W
 from ridepulse.plans.feed import kept_records
-from ridepulse.sinks import lookup as L
 from ridepulse.sinks import tables as T
 from ridepulse.sources.messages import ENVELOPE_SCHEMA
 from ridepulse.streaming import job as J
@@ -207,19 +206,63 @@ def test_options_are_pinned_to_the_checkpoint(scratch):
         pin(scratch, JobOptions(deduplicate=False))
 
 
-def test_lookup_merge_keeps_first_and_ignores_replays(spark, scratch):
+def test_ride_lookup_merges_appended_summaries(spark, scratch):
+    landing = Landing(spark, scratch)
     path = os.path.join(scratch, "lookup")
-    cols = ["ride_id", "ride_status", "message_id", "publish_time", "timestamp", "passenger_count"]
-    batch1 = spark.createDataFrame([("a", "pickup", 5, at("07:20:00"), at("07:20:00"), 5)], cols)
-    batch2 = spark.createDataFrame([("a", "pickup", 1, at("07:00:00"), at("07:00:00"), 2),
-                                    (None, "pickup", 9, at("07:30:00"), None, None)], cols)
-    assert L.merge_batch(spark, path, 0, J._summaries(batch1), J.merge_first_seen)
-    assert L.merge_batch(spark, path, 1, J._summaries(batch2), J.merge_first_seen)
-    assert not L.merge_batch(spark, path, 1, J._summaries(batch2), J.merge_first_seen)
-    rows = {r["ride_id"]: r for r in L.read_lookup(spark, path).collect()}
-    assert rows["a"]["first_message_id"] == 1 and rows["a"]["copies"] == 2
-    assert rows["a"]["passenger_count"] == 2 and rows["a"]["last_publish_time"] == at("07:20:00")
-    assert rows[None]["copies"] == 1
+    T.create_table(spark, path, J.RIDE_EVENTS_SCHEMA)
+    options = JobOptions(max_files_per_trigger=1)
+    for ids in ({4, 5}, {1, 4, 6}, {3}):
+        landing.land(ids)
+    J.await_all(J.start_ride_lookup(spark, landing.path, os.path.join(scratch, "cp"), path, options, True))
+    rows = {(r.ride_id, r.ride_status): r for r in J.ride_events(spark, path).collect()}
+    first = rows["a", "pickup"]
+    assert (first.first_message_id, first.passenger_count, first.copies, first.last_publish_time) == (1, 2, 2, at("07:20:00"))
+    assert rows["a", "dropoff"].copies == 2 and rows["b", "pickup"].copies == 1
+
+
+def test_late_messages_count_while_their_window_is_open(spark, scratch):
+    """Kept record 3 and a reject arrive minutes late, and record 1 arrives
+    again; record 13 is for a window that has closed."""
+    landing = Landing(spark, scratch)
+    targets = make_targets(spark, os.path.join(scratch, "tables"))
+    options = JobOptions(deduplicate=False, archive=True, max_files_per_trigger=1)
+    landing.land({1, 4, 5, 6})
+    reject = spark.createDataFrame([(50, at("07:02:00"), "rides-live", b"made up, not JSON")], ENVELOPE_SCHEMA)
+    reject.coalesce(1).write.parquet(os.path.join(scratch, "late"))
+    landing.land({3, 1})
+    late = next(f for f in os.listdir(os.path.join(scratch, "late")) if f.endswith(".parquet"))
+    os.rename(os.path.join(scratch, "late", late), os.path.join(landing.path, "part-900.parquet"))
+    os.utime(os.path.join(landing.path, "part-900.parquet"), (1_600_000_100, 1_600_000_100))
+    for n, ids in enumerate(({11, 12}, {13})):
+        landing.n = 900 + n
+        landing.land(ids)
+        os.utime(os.path.join(landing.path, f"part-{901 + n}.parquet"), (1_600_000_200 + n, 1_600_000_200 + n))
+        query = run_aggregates(spark, landing, os.path.join(scratch, "cp"), targets, options)
+    assert status_rows(spark, targets) == [("07:00:00", "dropoff", 2), ("07:00:00", "pickup", 3), ("09:00:00", "dropoff", 1)]
+    assert sum(op["numRowsDroppedByWatermark"] for p in query.recentProgress for op in p["stateOperators"]) == 1
+    J.await_all(J.start_records(spark, landing.path, os.path.join(scratch, "cp"), targets, options, True))
+    assert [r.message_id for r in spark.read.parquet(targets.rejects).collect()] == [50]
+    assert spark.read.parquet(targets.filtered_records).count() == 7
+
+
+def test_job_reads_a_streaming_frame(spark, scratch):
+    landing = Landing(spark, scratch)
+    targets = make_targets(spark, os.path.join(scratch, "tables"))
+    landing.land(set(range(1, 13)))
+    feed = spark.readStream.schema(ENVELOPE_SCHEMA).parquet(landing.path).selectExpr("data", "subscription", "publish_time", "message_id", "1 as offset")
+    J.await_all(J.start_aggregates(spark, feed, os.path.join(scratch, "cp"), targets, JobOptions(deduplicate=True), True))
+    assert ("07:00:00", "pickup", 3) in status_rows(spark, targets)
+
+
+def test_append_once_survives_an_empty_manifest(spark, scratch):
+    """A crash while the manifest was written must not lose the batch."""
+    path = os.path.join(scratch, "status_counts")
+    T.create_table(spark, path, T.STATUS_COUNTS_SCHEMA)
+    os.makedirs(os.path.join(path, "_staging", "job", "5"))
+    open(os.path.join(path, "_staging", "job", "5", "_manifest"), "w").close()
+    rows = spark.createDataFrame([("pickup", 3, at("07:00:00"), at("08:00:00"))], T.STATUS_COUNTS_SCHEMA)
+    assert T.append_once(rows, path, "job", 5) and not T.append_once(rows, path, "job", 5)
+    assert spark.read.parquet(path).count() == 1
 
 
 def test_command_line_launch(spark, scratch):
