@@ -26,6 +26,8 @@ ACCEPT = 0.7
 SIZE, NONZERO, NEIGHBOURS, MIN_TEXTS = 64, 6, 2, 5
 HIDDEN, STEPS, RATE, DECAY = 32, 500, 0.01, 1e-3
 ROWS_AT_ONCE = 256
+#: Pairs of neighbours whose vectors are held at once.
+PAIRS_AT_ONCE = 100_000
 
 TOKEN = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+")
 #: Tokens that stand for a word in capitals, a word equal to the one before, and other unknown tokens.
@@ -98,9 +100,11 @@ def word_vectors(texts: list[np.ndarray], size: int, rng: np.random.Generator) -
     for shift in range(1, NEIGHBOURS + 1):
         for near, far in ((ids[:-shift], ids[shift:]), (ids[shift:], ids[:-shift])):
             pairs, times = np.unique((near * size + far)[(near >= 0) & (far >= 0)], return_counts=True)
-            if len(pairs):
-                starts = np.flatnonzero(np.diff(pairs // size, prepend=-1))
-                context[pairs[starts] // size] += np.add.reduceat(np.log1p(times)[:, None].astype(np.float32) * index[pairs % size], starts)
+            for at in range(0, len(pairs), PAIRS_AT_ONCE):
+                token, other = np.divmod(pairs[at:at + PAIRS_AT_ONCE], size)
+                starts = np.flatnonzero(np.diff(token, prepend=-1))
+                weights = np.log1p(times[at:at + PAIRS_AT_ONCE]).astype(np.float32)
+                context[token[starts]] += np.add.reduceat(weights[:, None] * index[other], starts)
     length = np.linalg.norm(context, axis=1, keepdims=True)
     return index / np.sqrt(NONZERO) + context / np.maximum(length, 1e-6)
 
