@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridepulse.llm import bit_filter
 from ridepulse.llm import byte_words as bw
 from ridepulse.operators.lineage import materialize
 from ridepulse.sources.tables import read_table
@@ -25,8 +26,6 @@ WINDOW = 8
 LITERALS = 5
 UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb ml cl l s sec second seconds min minute minutes h hour hours day days "
          "week weeks month months year years percent dollar dollars cent cents euro euros pound pounds").split()
-#: Size of the window filter: 2**24 bits, or 2 MB, for a benchmark of any size.
-FILTER_BITS = 24
 
 _DIGIT = np.zeros(256, dtype=bool)
 _DIGIT[48:58] = True
@@ -99,8 +98,7 @@ def template_windows(texts: DataFrame, id_col: str, text_col: str, only: np.ndar
                 for i in short:
                     hashes[i] = bw.window_hashes(template[i:end[i]], WINDOW)[0]
                 if shared is not None:
-                    bit = hashes & np.uint64((1 << FILTER_BITS) - 1)
-                    keep &= (shared.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                    keep &= bit_filter.may_hold(shared.value, hashes)
                 found = np.flatnonzero(keep)
                 if not len(found):
                     continue
@@ -117,16 +115,6 @@ def template_windows(texts: DataFrame, id_col: str, text_col: str, only: np.ndar
                                     "own array<long>, template array<long>")
 
 
-def window_filter(windows: DataFrame) -> np.ndarray:
-    """Bits set at the windows' hashes: at most 2**FILTER_BITS bits, in rows of 32,768, whatever the number of windows."""
-    bit = F.col("window").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) + 1  # Spark numbers parts and bits from 1
-    parts = windows.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for part, data in parts.collect():
-        bits[(part - 1) * 4096:part * 4096] |= np.frombuffer(data, np.uint8)
-    return bits
-
-
 def find_questions(docs: DataFrame, questions: DataFrame, doc_id: str = "doc_id", doc_text: str = "text",
                    item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Pairs of a document and a benchmark question found in it.
@@ -136,7 +124,7 @@ def find_questions(docs: DataFrame, questions: DataFrame, doc_id: str = "doc_id"
     count once; questions with fewer than LITERALS plain words cannot be found.
     """
     asked = materialize(template_windows(questions, item_id, item_text).dropDuplicates(["id", "position", "window"]))
-    found = template_windows(docs, doc_id, doc_text, window_filter(asked)).alias("d")
+    found = template_windows(docs, doc_id, doc_text, bit_filter.build(asked, F.col("window"))).alias("d")
     slots = F.filter(F.arrays_zip(F.col("q.own").alias("asked"), F.col("d.own").alias("given"), F.col("q.template").alias("kind")),
                      lambda x: x["kind"].between(1, 3))
     pairs = (found.join(asked.alias("q"), (F.col("d.window") == F.col("q.window")) & (F.col("d.template") == F.col("q.template")))

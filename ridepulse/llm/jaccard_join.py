@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridepulse.llm import bit_filter
 from ridepulse.llm import byte_words as bw
 from ridepulse.llm.components import connected_components
 from ridepulse.operators.lineage import materialize
@@ -63,6 +64,11 @@ def _zero_bits(size: float) -> int:
     return max(0, int(np.ceil(np.log2(max(size, 1) / MARKS))))
 
 
+def _set_key(hashes: np.ndarray) -> int | None:
+    """A hash of the whole set; none for the empty set."""
+    return int(bw.mix(hashes.sum(keepdims=True) + np.uint64(len(hashes))).view(np.int64)[0]) if len(hashes) else None
+
+
 def _mark_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 1024):
@@ -75,7 +81,7 @@ def _mark_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keep = hashes[hashes & np.uint64((1 << _zero_bits(n * PERCENT / 100)) - 1) == 0]
                 mask = (1 << _zero_bits(n * 100 / PERCENT)) - 1
                 sizes.append(n)
-                keys.append(int(bw.mix(hashes.sum(keepdims=True) + np.uint64(n)).view(np.int64)[0]) if n else None)
+                keys.append(_set_key(hashes))
                 masks.append(mask)
                 tested.append(int((keep & np.uint64(mask) == 0).sum()))
                 marks.append(keep.view(np.int64))
@@ -86,14 +92,24 @@ def _mark_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_shingles", "set_key", "mask", "tested", "marks"])
 
 
-def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 1024):
-            part = batch.slice(at, 1024)
-            sets = list(text_shingles(part.column(1)))
-            ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([part.column(0), lists], ["set_key", "shingles"])
+def _whole_sets(rows: DataFrame, first: DataFrame) -> DataFrame:
+    """The shingles of the sets in ``first`` (set_key, first_id), read from the document with that id.
+
+    A bit filter of the ids picks the documents, so that no other text moves.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(bit_filter.build(first, F.xxhash64("first_id")))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = batch.filter(pa.array(bit_filter.may_hold(shared.value, batch.column(0).to_numpy())))
+            for at in range(0, chosen.num_rows, 1024):
+                sets = list(text_shingles(chosen.column(1).slice(at, 1024)))
+                ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array([_set_key(s) for s in sets], pa.int64()), lists], ["set_key", "shingles"])
+
+    hashed = rows.select(F.xxhash64("doc_id").alias("id"), "text")
+    return hashed.mapInArrow(read, "set_key long, shingles array<long>").join(first.select("set_key"), "set_key").dropDuplicates(["set_key"])
 
 
 def _is_link(both: np.ndarray | int, x: int, y: np.ndarray | int) -> np.ndarray | bool:
@@ -171,8 +187,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     able = materialize(marks.join(common, "mark").groupBy("set_key", "mask", "tested").agg(F.collect_set("mark").alias("marks"))
                        .where(_enough_marks(F.size(tested), F.col("tested"), F.col("mask"))))
     first = marked.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
-    texts = rows.join(first.join(able.select("set_key"), "set_key"), F.col("doc_id") == F.col("first_id")).select("set_key", "text")
-    sets = materialize(texts.mapInArrow(_whole_sets, "set_key long, shingles array<long>"))
+    sets = materialize(_whole_sets(rows, first.join(able.select("set_key"), "set_key")))
 
     near = _ranked(sets)
     leaders = _leaders(able.join(near.select("set_key"), "set_key"))
