@@ -14,7 +14,7 @@ map-side and never gathered in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = "window"
@@ -71,71 +71,44 @@ def window_counts(kept: DataFrame, deduplicate: bool, seconds: int = 3600) -> Da
 def count_windows(windowed: DataFrame, deduplicate: bool) -> DataFrame:
     """`window_counts` of records that hold their ``window`` already."""
     pickup = F.col("ride_status") == F.lit("pickup")
-    passengers = F.sum(F.when(pickup, F.col("passenger_count"))).cast("bigint")
+    counts = aggregate_windows(windowed, "ride_status", "passenger_count", deduplicate, summed=pickup)
+    return counts.withColumnRenamed("total", "sum_passengers")
+
+
+def aggregate_windows(windowed: DataFrame, key: str, field: str, deduplicate: bool = False,
+                      identity: str = "ride_id", summed: Column | None = None) -> DataFrame:
+    """Per window and value of ``key``: the ``count`` of records and the ``total``
+    of ``field``, a column other than ``key``.
+
+    When deduplicating, records with the same ``identity`` count once in a
+    window and key, and the first of them supplies ``field``.  ``summed``
+    limits the total to some records, by ``key`` or ``field``.
+    """
+    total = F.sum(F.col(field) if summed is None else F.when(summed, F.col(field))).alias("total")
     if deduplicate:
-        agg = ride_groups(windowed).groupBy(WINDOW, "ride_status").agg(
-            F.sum("copies").alias("raw"),
-            F.count(F.lit(1)).alias("distinct"),
-            passengers.alias("sum_passengers"),
-        )
-        counted = F.col("distinct")
+        groups = ride_groups(windowed, (WINDOW, key), identity, carry=(field,))
+        agg = groups.groupBy(WINDOW, key).agg(F.sum("copies").alias("raw"), F.count(F.lit(1)).alias("distinct"), total)
     else:
-        agg = windowed.groupBy(WINDOW, "ride_status").agg(
-            F.count(F.lit(1)).alias("raw"), passengers.alias("sum_passengers")
-        ).withColumn("distinct", F.col("raw"))
-        counted = F.col("raw")
-    return agg.select(
-        *bounds(), "ride_status",
-        counted.alias("count"), "sum_passengers", "raw", "distinct",
-        (F.col("raw") - F.col("distinct")).alias("dropped"),
-    )
-
-
-def flag_repeats_within(
-    kept: DataFrame,
-    horizon_seconds: int,
-    keys: tuple[str, ...] = ("ride_id", "ride_status"),
-    time: str = "publish_time",
-    tiebreak: str = "message_id",
-) -> DataFrame:
-    """Add ``repeat``: an earlier record (by ``time``, ``tiebreak``) of the same
-    keys was published at most ``horizon`` before this one.
-
-    Time is cut into buckets one horizon wide.  A record repeats when it is
-    not the first of its bucket (every earlier record in the bucket is within
-    the horizon), or when the latest record of the previous bucket is within
-    the horizon.  Both facts come from one small aggregate per key and
-    bucket, joined back to the records; a hot ride is split by bucket and
-    its aggregate is combined map-side, so no task gathers a key's history.
+        agg = windowed.groupBy(WINDOW, key).agg(F.count(F.lit(1)).alias("raw"), total).withColumn("distinct", F.col("raw"))
+    return agg.select(*bounds(), key, F.col("distinct").alias("count"), "total", "raw", "distinct",
+                      (F.col("raw") - F.col("distinct")).alias("dropped"))
+
+
+def count_repeats(kept: DataFrame, horizon_seconds: int, seconds: int = 3600,
+                  keys: tuple[str, ...] = ("ride_id", "ride_status"), time: str = "publish_time") -> DataFrame:
+    """Records and ``repeats`` per ``keys``, window and stretch of time.  A record
+    repeats when an earlier one of its keys is at most the horizon older.
+
+    Time is cut into stretches one horizon wide, and again at window bounds.
+    All but the first record of a stretch repeat; the first one does when the
+    last record of the stretch before is near enough.  So records are only
+    aggregated, combined map-side, and a busy ride has one row per stretch.
     NULL keys match each other.
     """
     width = int(horizon_seconds) * 1_000_000
-    micros = F.unix_micros(F.col(time))
-    bucketed = kept.withColumn("_bucket", F.floor(micros / F.lit(width)).cast("bigint"))
-    per_bucket = bucketed.groupBy(*keys, "_bucket").agg(
-        F.min(F.struct(F.col(time).alias("t"), F.col(tiebreak).alias("i"))).alias("_first"),
-        F.max(time).alias("_last"),
-    )
-    prev = per_bucket.select(
-        *[F.col(k).alias(f"_p_{k}") for k in keys],
-        (F.col("_bucket") + 1).alias("_p_bucket"),
-        F.col("_last").alias("_prev_last"),
-    )
-    ref = per_bucket.join(
-        prev,
-        [F.col(k).eqNullSafe(F.col(f"_p_{k}")) for k in keys]
-        + [F.col("_bucket") == F.col("_p_bucket")],
-        "left",
-    ).select(*[F.col(k).alias(f"_r_{k}") for k in keys], F.col("_bucket").alias("_r_bucket"),
-             "_first", "_prev_last")
-    joined = bucketed.join(
-        ref,
-        [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
-        + [F.col("_bucket") == F.col("_r_bucket")],
-        "inner",
-    )
-    is_first = (F.col(time) == F.col("_first.t")) & (F.col(tiebreak) == F.col("_first.i"))
-    near_prev = F.coalesce(
-        F.unix_micros(F.col(time)) - F.unix_micros(F.col("_prev_last")) <= F.lit(width), F.lit(False)
-    )
-    return joined.select(*kept.columns, (~is_first | near_prev).alias("repeat"))
+    stretch = F.floor(F.unix_micros(time) / F.lit(width)).alias("_stretch")
+    stretches = with_window(kept, seconds, time).groupBy(*keys, WINDOW, stretch).agg(
+        F.min(time).alias("_first"), F.max(time).alias("_last"), F.count(F.lit(1)).alias("records"))
+    before = F.lag("_last").over(Window.partitionBy(*keys).orderBy("_first"))
+    near = F.coalesce(F.unix_micros("_first") - F.unix_micros(before) <= F.lit(width), F.lit(False))
+    return stretches.select(*keys, WINDOW, "records", (F.col("records") - F.when(near, 0).otherwise(1)).alias("repeats"))

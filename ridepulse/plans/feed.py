@@ -20,11 +20,6 @@ def decoded(spark: SparkSession, folder: str, subscription: str = M.LIVE) -> Dat
     return D.decode(envelopes(spark, folder, subscription))
 
 
-def records(spark: SparkSession, folder: str, subscription: str = M.LIVE) -> DataFrame:
-    """Accepted records, one per message."""
-    return M.one_per_message(D.accepted(decoded(spark, folder, subscription)))
-
-
 def kept_records(df_or_spark, folder: str | None = None, subscription: str = M.LIVE,
                  columns: tuple[str, ...] | None = None) -> DataFrame:
     """Accepted pickup and dropoff records, one per message.

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ridepulse.functions.timecols import utc_day
 from ridepulse.operators import windows as W
-from ridepulse.operators.lineage import materialize
 from ridepulse.operators.records import filter_pickups
 from ridepulse.plans.feed import kept_records
 from ridepulse.sources.messages import LIVE
@@ -81,32 +80,39 @@ def daily_ride_summary(spark: SparkSession, folder: str, subscription: str = LIV
     )
 
 
-def _event_time_groups(spark: SparkSession, folder: str, grace_seconds: float,
-                       window_seconds: int, subscription: str) -> DataFrame:
-    """Rides per payload-time window and status, late records excluded."""
+def _by_payload_time(spark: SparkSession, folder: str, grace_seconds: float,
+                     window_seconds: int, subscription: str) -> DataFrame:
+    """Kept records in windows of their payload time; ``late`` ones were published after the grace period."""
     kept = kept_records(spark, folder, subscription).where(F.col("timestamp").isNotNull())
-    windowed = W.with_window(kept, window_seconds, time="timestamp")
     deadline = F.col(f"{W.WINDOW}.end") + F.make_dt_interval(secs=F.lit(float(grace_seconds)))
-    on_time = windowed.where(F.col("publish_time") < deadline)
-    return W.ride_groups(on_time, order=("timestamp", "publish_time", "message_id"))
+    return W.with_window(kept, window_seconds, time="timestamp").withColumn("late", F.col("publish_time") >= deadline)
+
+
+def _event_time_groups(records: DataFrame) -> DataFrame:
+    """Rides per payload-time window and status, late records excluded."""
+    return W.ride_groups(records.where(~F.col("late")), order=("timestamp", "publish_time", "message_id"))
 
 
 def event_time_window_counts(spark: SparkSession, folder: str, grace_seconds: float = 20,
-                             window_seconds: int = 3600, subscription: str = LIVE) -> DataFrame:
+                             window_seconds: int = 3600, subscription: str = LIVE,
+                             dropped: Observation | None = None) -> DataFrame:
     """Rides per payload-time window and status, counting records published no
-    later than the grace period after the window ends."""
-    groups = _event_time_groups(spark, folder, grace_seconds, window_seconds, subscription)
-    counts = groups.groupBy(W.WINDOW, "ride_status").agg(F.count(F.lit(1)).alias("count"))
+    later than the grace period after the window ends.
+
+    The number of records dropped as late is reported as ``late_records`` of
+    the observation ``dropped`` once the result has been read; without one, it
+    goes to the session's query listeners.
+    """
+    records = _by_payload_time(spark, folder, grace_seconds, window_seconds, subscription).observe(
+        dropped or "event_time_window_counts", F.count_if("late").alias("late_records"))
+    counts = _event_time_groups(records).groupBy(W.WINDOW, "ride_status").agg(F.count(F.lit(1)).alias("count"))
     return counts.select("ride_status", "count", *W.bounds())
 
 
 def event_time_late_records(spark: SparkSession, folder: str, grace_seconds: float = 20,
                             window_seconds: int = 3600, subscription: str = LIVE) -> DataFrame:
     """Per payload-time window and status, the kept records dropped as late."""
-    kept = kept_records(spark, folder, subscription).where(F.col("timestamp").isNotNull())
-    windowed = W.with_window(kept, window_seconds, time="timestamp")
-    deadline = F.col(f"{W.WINDOW}.end") + F.make_dt_interval(secs=F.lit(float(grace_seconds)))
-    late = windowed.where(F.col("publish_time") >= deadline)
+    late = _by_payload_time(spark, folder, grace_seconds, window_seconds, subscription).where("late")
     counts = late.groupBy(W.WINDOW, "ride_status").agg(F.count(F.lit(1)).alias("late_records"))
     return counts.select(*W.bounds(), "ride_status", "late_records")
 
@@ -114,7 +120,7 @@ def event_time_late_records(spark: SparkSession, folder: str, grace_seconds: flo
 def event_time_passenger_sum(spark: SparkSession, folder: str, grace_seconds: float = 20,
                              window_seconds: int = 3600, subscription: str = LIVE) -> DataFrame:
     """Passengers of the first pickup record of each ride per payload-time window."""
-    groups = _event_time_groups(spark, folder, grace_seconds, window_seconds, subscription)
+    groups = _event_time_groups(_by_payload_time(spark, folder, grace_seconds, window_seconds, subscription))
     pickups = groups.where(F.col("ride_status") == F.lit("pickup"))
     sums = pickups.groupBy(W.WINDOW).agg(F.sum("passenger_count").cast("bigint").alias("sum_passengers"))
     return sums.select("sum_passengers", *W.bounds())
@@ -162,13 +168,7 @@ def dedup_across_windows(spark: SparkSession, folder: str, horizon_seconds: int
                          window_seconds: int = 3600, subscription: str = LIVE) -> DataFrame:
     """Per publish window and status: records that are not repeats of the same
     ride and status published at most ``horizon`` earlier, and the repeats."""
-    # The repeat search reads the records twice; materialise the narrow
-    # records so the feed is decoded once.
-    kept = materialize(kept_records(spark, folder, subscription,
-                                    ("message_id", "publish_time", "ride_id", "ride_status")))
-    flagged = W.flag_repeats_within(kept, horizon_seconds)
-    counts = W.with_window(flagged, window_seconds).groupBy(W.WINDOW, "ride_status").agg(
-        F.count_if(~F.col("repeat")).alias("count"),
-        F.count_if(F.col("repeat")).alias("dropped"),
-    )
+    kept = kept_records(spark, folder, subscription, ("message_id", "publish_time", "ride_id", "ride_status"))
+    counts = W.count_repeats(kept, horizon_seconds, window_seconds).groupBy(W.WINDOW, "ride_status").agg(
+        F.sum(F.col("records") - F.col("repeats")).alias("count"), F.sum("repeats").alias("dropped"))
     return counts.where(F.col("count") > 0).select("ride_status", *W.bounds(), "count", "dropped")
