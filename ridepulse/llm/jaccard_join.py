@@ -194,8 +194,9 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     links = materialize(_compare(leaders, sets))
     groups = (near.select("set_key").join(connected_components(links).withColumnRenamed("node", "set_key"), "set_key", "left")
               .join(leaders.select(F.col("a").alias("set_key"), F.col("b").alias("leader")), "set_key", "left")
+              # Both kinds of groups are named by hashes of sets; the inverted ones keep unlinked sets out of linked groups.
               .select("set_key", F.coalesce("component", "set_key").alias("component"), F.col("component").isNotNull().alias("linked"),
-                      F.coalesce("component", "leader", "set_key").alias("grp")))
+                      F.coalesce("component", F.bitwise_not(F.coalesce("leader", "set_key"))).alias("grp")))
     links = links.union(_links_between(near, sets, groups))
 
     components = connected_components(links)

@@ -68,6 +68,13 @@ def test_components_match_brute_force(spark):
     assert result(similar_components(spark.createDataFrame(rows, "doc_id long, text string"))) == brute(rows)
 
 
+def test_growing_versions_of_a_text(spark):
+    rng = random.Random(3)
+    texts = [["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(69)] for _ in range(60)]
+    rows = list(enumerate(" ".join(text[:size]) for text in texts for size in (54, 60, 69)))
+    assert result(similar_components(spark.createDataFrame(rows, "doc_id long, text string"))) == brute(rows)
+
+
 def test_odd_and_no_rows(spark):
     docs = documents(spark)
     assert result(similar_components(docs)) == brute([(r.doc_id, r.text) for r in docs.collect()])
