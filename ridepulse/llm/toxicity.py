@@ -171,11 +171,11 @@ def fit(examples: list[tuple], held: dict, terms: list[str], frequency: np.ndarr
 def score_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
     """One row per input row: doc_id, held_out, score, predicted, evidence (ids of the nearest examples).
 
-    Learns from at most SAMPLE_ROWS labelled documents that are not held out;
-    term frequencies are those of all documents.  Null and empty texts hold no
+    Learns from at most SAMPLE_ROWS different texts with a label that are not held
+    out, so that a text with many copies weighs no more than others; term frequencies are those of all documents.  Null and empty texts hold no
     term and get the rate of such examples.
     """
-    sample = labelled_texts(docs, labels, label_col, SAMPLE_ROWS, id_col, text_col)
+    sample = labelled_texts(docs, labels, label_col, SAMPLE_ROWS, id_col, text_col, distinct=True)
     terms = telling_terms([r[1] for r in sample], [r[2] for r in sample])
     counted = materialize(count_terms(docs, terms, id_col, text_col))
     frequency = np.zeros(len(terms))

@@ -47,6 +47,20 @@ def test_held_out_accuracy(spark):
         assert np.mean(unseen) > 0.97
 
 
+def test_copies_of_a_toxic_text_hide_no_terms(spark):
+    docs, labels, rows = corpus(spark)
+    copied = rows[0][1]  # made up, like all texts here
+    more = spark.range(1000, 2000).selectExpr("id as doc_id")
+    docs = docs.union(more.selectExpr("doc_id", f"'{copied}'", "'yy'"))
+    labels = labels.union(more.selectExpr("doc_id", "1", "0"))
+    sample = labelled_texts(docs, labels, "toxic", 5000, distinct=True)
+    assert len({text for _, text, _ in sample}) == len(sample) > 600
+    found = toxicity.score_texts(docs, labels).collect()
+    assert all(r.predicted for r in found if r.doc_id >= 1000)
+    assert np.mean([r.predicted == rows[r.doc_id][3] for r in found if r.doc_id < 1000 and r.held_out]) > 0.97
+    assert all(r.evidence for r in found if r.predicted)
+
+
 def test_odd_and_no_rows(spark):
     docs, labels = documents(spark), spark.createDataFrame([(6, 1, 0), (7, 0, 1), (99, None, None)], "doc_id long, toxic int, quality int")
     sample = labelled_texts(docs, labels, "quality", 10)
