@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders,
 other words lose case and punctuation.  Windows of a template are hashed and
-joined with the benchmark's windows.  A matched window still holds its own
+joined with the benchmark's windows; those with few plain words must agree in
+their own words.  A matched window still holds its own
 values, the slots; a question counts as found when one value in it always
 stands for the same value in the document.
 """
@@ -22,7 +23,7 @@ from ridepulse.operators.lineage import materialize
 from ridepulse.sources.tables import read_table
 
 WINDOW = 8
-#: Words of a window that must not be placeholders.
+#: Words of a shortest question, and plain words of a window that may have other values.
 LITERALS = 5
 UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb ml cl l s sec second seconds min minute minutes h hour hours day days "
          "week weeks month months year years percent dollar dollars cent cents euro euros pound pounds").split()
@@ -73,45 +74,50 @@ def template_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return own, np.select([number, unit, name], [NUMBER, UNIT, NAME], own), bounds
 
 
-def template_windows(texts: DataFrame, id_col: str, text_col: str, only: np.ndarray | None = None) -> DataFrame:
-    """Rows (id, position, window hash, own words, template words) of windows with enough plain words.
+def template_windows(texts: DataFrame, id_col: str, text_col: str, only: np.ndarray | None = None,
+                     forms: list[tuple[int, bool]] | None = None) -> DataFrame:
+    """Rows (id, position, size, exact, window hash, own words, template words) of the windows of each text.
 
-    ``only`` is a bit filter of window hashes; others are left out.  A text of
-    fewer than WINDOW words is one window if it has LITERALS plain ones.
+    Windows are hashed by their template, or if ``exact`` by their own words.
+    Those of a question have WINDOW words, or all words of a shorter question of
+    at least LITERALS, and are exact if fewer than LITERALS words are plain.  With
+    ``forms``, the pairs (size, exact) to look for, windows of these sizes start at
+    every word.  ``only`` is a bit filter of window hashes; others are left out.
     """
     spark = texts.sparkSession
     shared = spark.sparkContext.broadcast(only) if only is not None else None
+    wanted = [(size, exact) for size in range(LITERALS, WINDOW + 1) for exact in (False, True)] if forms is None else forms
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in bw.slices(batch.column(1)):
                 own, template, bounds = template_words(data, offsets)
-                if not len(own):
-                    continue
                 text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-                at, end = np.arange(len(own)), bounds[1:][text]
-                length = np.minimum(WINDOW, end - at)
-                hashes = bw.window_hashes(template, WINDOW)
+                at, words_in = np.arange(len(own)), np.diff(bounds)[text]
                 plain = np.concatenate([[0], np.cumsum(template > UNIT)])
-                keep = (plain[at + length] - plain[at] >= LITERALS) & ((length == WINDOW) | (at == bounds[:-1][text]))
-                short = np.flatnonzero(keep & (length < WINDOW))
-                for i in short:
-                    hashes[i] = bw.window_hashes(template[i:end[i]], WINDOW)[0]
-                if shared is not None:
-                    keep &= bit_filter.may_hold(shared.value, hashes)
-                found = np.flatnonzero(keep)
-                if not len(found):
-                    continue
-                sizes = length[found]
-                lists = np.concatenate([[0], np.cumsum(sizes)])
-                inner = np.repeat(found - lists[:-1], sizes) + np.arange(lists[-1])
-                words = [pa.ListArray.from_arrays(pa.array(lists, pa.int32()), pa.array(x[inner].view(np.int64))) for x in (own, template)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row + text[found])), pa.array(found - bounds[:-1][text[found]], pa.int64()),
-                     pa.array(hashes[found].view(np.int64)), *words], ["id", "position", "window", "own", "template"])
+                for size, exact in wanted:
+                    keep = at + size <= bounds[1:][text]
+                    telling = plain[np.minimum(at + size, len(own))] - plain[at] >= LITERALS
+                    if forms is None:
+                        keep &= (telling != exact) & ((size == WINDOW) | (words_in == size))
+                    elif not exact:
+                        keep &= telling
+                    hashes = bw.window_hashes(own if exact else template, size)
+                    if shared is not None:
+                        keep &= bit_filter.may_hold(shared.value, hashes)
+                    found = np.flatnonzero(keep)
+                    if not len(found):
+                        continue
+                    lists = pa.array(np.arange(len(found) + 1) * size, pa.int32())
+                    inner = (found[:, None] + np.arange(size)).ravel()
+                    words = [pa.ListArray.from_arrays(lists, pa.array(x[inner].view(np.int64))) for x in (own, template)]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(row + text[found])), pa.array(found - bounds[:-1][text[found]], pa.int64()),
+                         pa.array(np.full(len(found), size), pa.int32()), pa.array(np.full(len(found), exact)),
+                         pa.array(hashes[found].view(np.int64)), *words], ["id", "position", "size", "exact", "window", "own", "template"])
 
     rows = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(windows, f"id {rows.schema[0].dataType.simpleString()}, position long, window long, "
+    return rows.mapInArrow(windows, f"id {rows.schema[0].dataType.simpleString()}, position long, size int, exact boolean, window long, "
                                     "own array<long>, template array<long>")
 
 
@@ -121,13 +127,16 @@ def find_questions(docs: DataFrame, questions: DataFrame, doc_id: str = "doc_id"
 
     Columns: doc_id, item_id, windows (question windows found), changed_slots
     (values that differ).  Null and empty texts match nothing; repeated rows
-    count once; questions with fewer than LITERALS plain words cannot be found.
+    count once; questions with fewer than LITERALS words are not looked for.
     """
     asked = materialize(template_windows(questions, item_id, item_text).dropDuplicates(["id", "position", "window"]))
-    found = template_windows(docs, doc_id, doc_text, bit_filter.build(asked, F.col("window"))).alias("d")
+    # At most two forms for each size up to WINDOW.
+    forms = sorted(tuple(r) for r in asked.select("size", "exact").distinct().collect())
+    found = template_windows(docs, doc_id, doc_text, bit_filter.build(asked, F.col("window")), forms).alias("d")
     slots = F.filter(F.arrays_zip(F.col("q.own").alias("asked"), F.col("d.own").alias("given"), F.col("q.template").alias("kind")),
                      lambda x: x["kind"].between(1, 3))
-    pairs = (found.join(asked.alias("q"), (F.col("d.window") == F.col("q.window")) & (F.col("d.template") == F.col("q.template")))
+    same = F.when(F.col("q.exact"), F.col("d.own") == F.col("q.own")).otherwise(F.col("d.template") == F.col("q.template"))
+    pairs = (found.join(asked.alias("q"), (F.col("d.window") == F.col("q.window")) & (F.col("d.exact") == F.col("q.exact")) & same)
              .select(F.col("d.id").alias("doc_id"), F.col("q.id").alias("item_id"), F.col("q.position").alias("position"),
                      (F.col("d.position") - F.col("q.position")).alias("shift"), slots.alias("slots")))
     # A question found at one place has one shift, so its slots are as many as its words at most.

@@ -12,9 +12,9 @@ QUESTIONS = [
 ]
 
 
-def found(spark, rows):
+def found(spark, rows, questions=QUESTIONS):
     docs = spark.createDataFrame(rows, "doc_id long, text string, item_id long")
-    asked = spark.createDataFrame(QUESTIONS, "item_id long, text string")
+    asked = spark.createDataFrame(questions, "item_id long, text string")
     return {(r.doc_id, r.item_id): r.changed_slots for r in find_questions(docs, asked).collect()}
 
 
@@ -29,6 +29,15 @@ def test_finds_copies_and_new_parameters(spark):
     assert {d for d, _ in got} == {1, 2, 3, 6}  # 5 gives one number two values
 
 
+def test_finds_short_questions_and_those_of_few_plain_words(spark):
+    questions = [(1, "What is the capital of this country?"), (2, "Is 12 km more than 7 mi or 9 yd?"), (3, "Add 3 and 4 and 5"),
+                 (4, "Who of Anna, Bert, Carl, Dora and Emil met Fritz, Gerda, Hans and Ida first?")]
+    rows = [(i, f"{FILLER}. {text} {FILLER}", 9) for i, text in questions]
+    rows += [(10 + i, text, 9) for i, text in questions]
+    rows += [(20, f"{FILLER} what is the capital of this company {FILLER}", 9), (21, f"{FILLER}. Add 3 and 4 and 6", 9)]
+    assert set(found(spark, rows, questions)) == {(i + more, i) for i in range(1, 5) for more in (0, 10)}
+
+
 def test_odd_and_no_rows(spark):
     asked = spark.createDataFrame(QUESTIONS, "item_id long, text string")
     assert find_questions(documents(spark), asked).count() == 0
