@@ -4,8 +4,9 @@ Texts become templates: numbers, names and units turn into typed placeholders,
 other words lose case and punctuation.  Windows of a template are hashed and
 joined with the benchmark's windows; those with few plain words must agree in
 their own words.  A matched window still holds its own
-values, the slots; a question counts as found when one value in it always
-stands for the same value in the document.
+values, the slots.  A question counts as found when more than half of its windows
+stand at one place, so that a stock phrase is not enough, and one value in it
+always stands for the same value in the document.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from ridepulse.sources.tables import read_table
 WINDOW = 8
 #: Words of a shortest question, and plain words of a window that may have other values.
 LITERALS = 5
+#: A question is found when more than this share of its windows is.
+SHARE = 0.5
 UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb ml cl l s sec second seconds min minute minutes h hour hours day days "
          "week weeks month months year years percent dollar dollars cent cents euro euros pound pounds").split()
 
@@ -76,7 +79,7 @@ def template_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
 
 def template_windows(texts: DataFrame, id_col: str, text_col: str, only: np.ndarray | None = None,
                      forms: list[tuple[int, bool]] | None = None) -> DataFrame:
-    """Rows (id, position, size, exact, window hash, own words, template words) of the windows of each text.
+    """Rows (id, position, windows of the text, size, exact, window hash, own words, template words) of the windows of each text.
 
     Windows are hashed by their template, or if ``exact`` by their own words.
     Those of a question have WINDOW words, or all words of a shorter question of
@@ -113,11 +116,11 @@ def template_windows(texts: DataFrame, id_col: str, text_col: str, only: np.ndar
                     words = [pa.ListArray.from_arrays(lists, pa.array(x[inner].view(np.int64))) for x in (own, template)]
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(pa.array(row + text[found])), pa.array(found - bounds[:-1][text[found]], pa.int64()),
-                         pa.array(np.full(len(found), size), pa.int32()), pa.array(np.full(len(found), exact)),
-                         pa.array(hashes[found].view(np.int64)), *words], ["id", "position", "size", "exact", "window", "own", "template"])
+                         pa.array(words_in[found] - size + 1, pa.int64()), pa.array(np.full(len(found), size), pa.int32()), pa.array(np.full(len(found), exact)),
+                         pa.array(hashes[found].view(np.int64)), *words], ["id", "position", "total", "size", "exact", "window", "own", "template"])
 
     rows = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(windows, f"id {rows.schema[0].dataType.simpleString()}, position long, size int, exact boolean, window long, "
+    return rows.mapInArrow(windows, f"id {rows.schema[0].dataType.simpleString()}, position long, total long, size int, exact boolean, window long, "
                                     "own array<long>, template array<long>")
 
 
@@ -125,7 +128,7 @@ def find_questions(docs: DataFrame, questions: DataFrame, doc_id: str = "doc_id"
                    item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Pairs of a document and a benchmark question found in it.
 
-    Columns: doc_id, item_id, windows (question windows found), changed_slots
+    Columns: doc_id, item_id, windows (question windows found, more than SHARE of all), changed_slots
     (values that differ).  Null and empty texts match nothing; repeated rows
     count once; questions with fewer than LITERALS words are not looked for.
     """
@@ -137,11 +140,12 @@ def find_questions(docs: DataFrame, questions: DataFrame, doc_id: str = "doc_id"
                      lambda x: x["kind"].between(1, 3))
     same = F.when(F.col("q.exact"), F.col("d.own") == F.col("q.own")).otherwise(F.col("d.template") == F.col("q.template"))
     pairs = (found.join(asked.alias("q"), (F.col("d.window") == F.col("q.window")) & (F.col("d.exact") == F.col("q.exact")) & same)
-             .select(F.col("d.id").alias("doc_id"), F.col("q.id").alias("item_id"), F.col("q.position").alias("position"),
+             .select(F.col("d.id").alias("doc_id"), F.col("q.id").alias("item_id"), F.col("q.position").alias("position"), "q.total",
                      (F.col("d.position") - F.col("q.position")).alias("shift"), slots.alias("slots")))
     # A question found at one place has one shift, so its slots are as many as its words at most.
     values = F.array_distinct(F.flatten(F.collect_set("slots")))
-    places = (pairs.groupBy("doc_id", "item_id", "shift").agg(F.count_distinct("position").alias("windows"), values.alias("slots"))
+    places = (pairs.groupBy("doc_id", "item_id", "shift").agg(F.count_distinct("position").alias("windows"), F.max("total").alias("total"), values.alias("slots"))
+              .where(F.col("windows") > SHARE * F.col("total"))
               .where((F.size("slots") == F.size(F.array_distinct("slots.asked"))) & (F.size("slots") == F.size(F.array_distinct("slots.given")))))
     changed = F.size(F.filter("slots", lambda x: x["asked"] != x["given"]))
     return (places.groupBy("doc_id", "item_id")

@@ -38,6 +38,13 @@ def test_finds_short_questions_and_those_of_few_plain_words(spark):
     assert set(found(spark, rows, questions)) == {(i + more, i) for i in range(1, 5) for more in (0, 10)}
 
 
+def test_a_stock_phrase_is_no_question(spark):
+    phrase = "which of the following is most likely to"
+    questions = [(1, f"{phrase} happen when warm water meets cold air over a lake"), (2, f"{phrase} melt")]
+    rows = [(1, f"{FILLER} {phrase} please the crowd {FILLER}", 9), (2, f"{FILLER} {questions[0][1]} {FILLER}", 9), (3, questions[1][1], 9)]
+    assert set(found(spark, rows, questions)) == {(2, 1), (3, 2)}
+
+
 def test_odd_and_no_rows(spark):
     asked = spark.createDataFrame(QUESTIONS, "item_id long, text string")
     assert find_questions(documents(spark), asked).count() == 0
