@@ -136,8 +136,8 @@ def find_questions(docs: DataFrame, questions: DataFrame, doc_id: str = "doc_id"
     # At most two forms for each size up to WINDOW.
     forms = sorted(tuple(r) for r in asked.select("size", "exact").distinct().collect())
     found = template_windows(docs, doc_id, doc_text, bit_filter.build(asked, F.col("window")), forms).alias("d")
-    slots = F.filter(F.arrays_zip(F.col("q.own").alias("asked"), F.col("d.own").alias("given"), F.col("q.template").alias("kind")),
-                     lambda x: x["kind"].between(1, 3))
+    words = F.arrays_zip(F.col("q.own").alias("asked"), F.col("d.own").alias("given"), F.col("q.template").alias("kind"))
+    slots = F.transform(F.filter(words, lambda x: x["kind"].between(1, 3)), lambda x: F.struct(x["asked"].alias("asked"), x["given"].alias("given")))
     same = F.when(F.col("q.exact"), F.col("d.own") == F.col("q.own")).otherwise(F.col("d.template") == F.col("q.template"))
     pairs = (found.join(asked.alias("q"), (F.col("d.window") == F.col("q.window")) & (F.col("d.exact") == F.col("q.exact")) & same)
              .select(F.col("d.id").alias("doc_id"), F.col("q.id").alias("item_id"), F.col("q.position").alias("position"), "q.total",
@@ -146,7 +146,7 @@ def find_questions(docs: DataFrame, questions: DataFrame, doc_id: str = "doc_id"
     values = F.array_distinct(F.flatten(F.collect_set("slots")))
     places = (pairs.groupBy("doc_id", "item_id", "shift").agg(F.count_distinct("position").alias("windows"), F.max("total").alias("total"), values.alias("slots"))
               .where(F.col("windows") > SHARE * F.col("total"))
-              .where((F.size("slots") == F.size(F.array_distinct("slots.asked"))) & (F.size("slots") == F.size(F.array_distinct("slots.given")))))
+              .where(F.size("slots") == F.size(F.array_distinct("slots.asked"))))
     changed = F.size(F.filter("slots", lambda x: x["asked"] != x["given"]))
     return (places.groupBy("doc_id", "item_id")
             .agg(F.max("windows").alias("windows"), F.min_by(changed, -F.col("windows")).alias("changed_slots")))

@@ -45,6 +45,12 @@ def test_a_stock_phrase_is_no_question(spark):
     assert set(found(spark, rows, questions)) == {(2, 1), (3, 2)}
 
 
+def test_different_values_may_become_equal(spark):
+    questions = [(1, "A basket holds 3 apples and 5 pears so how many pieces of fruit are in it")]
+    rows = [(1, questions[0][1].replace("3", "4").replace("5", "4"), 9)]
+    assert found(spark, rows, questions) == {(1, 1): 2}
+
+
 def test_odd_and_no_rows(spark):
     asked = spark.createDataFrame(QUESTIONS, "item_id long, text string")
     assert find_questions(documents(spark), asked).count() == 0
