@@ -1,4 +1,4 @@
-"""A filter of fixed size for sets of 64-bit hashes of any size.
+"""A filter of limited size for sets of 64-bit hashes of any size.
 
 It never misses a member and lets some others pass, more of them the fuller it
 is; an exact join decides about those.
@@ -14,17 +14,17 @@ from pyspark.sql import functions as F
 BITS = 24
 
 
-def build(rows: DataFrame, hashed: Column) -> np.ndarray:
-    """The filter of the hashes in ``hashed``, put together from parts of 32,768 bits."""
-    bit = hashed.bitwiseAND(F.lit((1 << BITS) - 1)) + 1  # Spark numbers parts and bits from 1
+def build(rows: DataFrame, hashed: Column, bits: int = BITS) -> np.ndarray:
+    """The filter of the hashes in ``hashed``, with 2**bits bits, put together from parts of 32,768."""
+    bit = hashed.bitwiseAND(F.lit((1 << bits) - 1)) + 1  # Spark numbers parts and bits from 1
     parts = rows.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    bits = np.zeros((1 << BITS) // 8, np.uint8)
+    held = np.zeros((1 << bits) // 8, np.uint8)
     for part, data in parts.collect():
-        bits[(part - 1) * 4096:part * 4096] |= np.frombuffer(data, np.uint8)
-    return bits
+        held[(part - 1) * 4096:part * 4096] |= np.frombuffer(data, np.uint8)
+    return held
 
 
 def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each hash may be a member."""
-    bit = hashes.view(np.uint64) & np.uint64((1 << BITS) - 1)
+    bit = hashes.view(np.uint64) & np.uint64(8 * len(bits) - 1)
     return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
