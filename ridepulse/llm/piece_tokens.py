@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from ridepulse.sources.tables import read_table
 
 MODEL_NAME = "piece_bpe_32k.model"
-#: Characters of words that a task remembers between texts.
-TABLE_CHARS = 2_000_000
+#: Characters of words that a task remembers between batches; the table then takes about 200 MB.
+TABLE_CHARS = 6_000_000
 ROWS_AT_ONCE = 256
 #: A word with the spaces before it; spaces at a text's end are a word too.
 MARKED_WORD = re.compile(" *[^ ]+| +")
@@ -57,15 +57,14 @@ class WordEncoder:
                 ids = self.pieces.encode(text)
                 yield ",".join(map(str, ids)), len(ids), self.pieces.decode(ids)
             return
-        for text in texts:
-            words = MARKED_WORD.findall(" " + text.replace("▁", " ")) if text else []
-            if new := [w for w in dict.fromkeys(words) if w not in self.table]:
-                self._segment(new)
+        marked = [MARKED_WORD.findall(" " + text.replace("▁", " ")) if text else [] for text in texts]
+        self._segment(list(set().union(*marked).difference(self.table)))
+        for words in marked:
             found = [self.table[w] for w in words]
             yield ",".join([f[0] for f in found]), sum([f[1] for f in found]), "".join([f[2] for f in found])[1:]
-            if self.chars > TABLE_CHARS:
-                self.table.clear()
-                self.chars = 0
+        if self.chars > TABLE_CHARS:
+            self.table.clear()
+            self.chars = 0
 
 
 def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
