@@ -15,8 +15,6 @@ from ridepulse.operators.quantiles import exact_percentiles
 from ridepulse.plans.feed import decoded, distinct_messages, kept_records
 from ridepulse.sources import messages as M
 
-REJECTED = "rejected"
-
 
 def _share_of_window(count: str, total: str = "_window_total") -> Column:
     return F.col(count) / F.col(total)
@@ -30,17 +28,19 @@ def _with_window_total(df: DataFrame, count: str, keys=("window_start",)) -> Dat
 
 def stream_profile(spark: SparkSession, folder: str, window_seconds: int = 3600,
                    subscription: str = M.LIVE) -> DataFrame:
-    """Messages per window and status value (``rejected`` for failed validation),
-    with the share of the window and the rate per second."""
+    """Messages per window and status value, with the share of the window and the rate per second.
+
+    Messages that fail validation have a row of their own, with ``rejected`` set and no status.
+    """
     dec = decoded(spark, folder, subscription)
-    status = F.when(F.col("accepted"), F.col("ride_status")).otherwise(F.lit(REJECTED))
-    msgs = distinct_messages(dec.select("message_id", "publish_time", status.alias("status")))
-    counts = W.with_window(msgs, window_seconds).groupBy(W.WINDOW, "status").agg(
+    status = F.when(F.col("accepted"), F.col("ride_status"))
+    msgs = distinct_messages(dec.select("message_id", "publish_time", status.alias("status"), (~F.col("accepted")).alias("rejected")))
+    counts = W.with_window(msgs, window_seconds).groupBy(W.WINDOW, "status", "rejected").agg(
         F.count(F.lit(1)).alias("messages")
     )
-    counts = counts.select(*W.bounds(), "status", "messages")
+    counts = counts.select(*W.bounds(), "status", "rejected", "messages")
     return _with_window_total(counts, "messages").select(
-        "window_start", "window_end", "status", "messages",
+        "window_start", "window_end", "status", "rejected", "messages",
         _share_of_window("messages").alias("share"),
         (F.col("messages") / F.lit(float(window_seconds))).alias("per_second"),
     )
@@ -65,6 +65,16 @@ def reject_summary(spark: SparkSession, folder: str, window_seconds: int = 3600,
     )
 
 
+def reject_examples(spark: SparkSession, folder: str, window_seconds: int = 3600, subscription: str = M.LIVE) -> DataFrame:
+    """Every distinct payload rejected in a window, with its reason, number, first message and the times it was seen."""
+    rejects = W.with_window(distinct_messages(D.rejected(decoded(spark, folder, subscription))), window_seconds)
+    first = F.min(F.struct("publish_time", "message_id")).alias("first")
+    seen = rejects.groupBy(W.WINDOW, "reason", "missing_field", "data").agg(
+        F.count(F.lit(1)).alias("messages"), first, F.max("publish_time").alias("last_seen"))
+    return seen.select(F.col("window.start").alias("window_start"), "reason", "missing_field", "data", "messages",
+                       F.col("first.message_id").alias("first_message_id"), F.col("first.publish_time").alias("first_seen"), "last_seen")
+
+
 def message_accounting(spark: SparkSession, folder: str, window_seconds: int = 3600,
                        subscription: str = M.LIVE) -> DataFrame:
     """Per window, every message is rejected, filtered out by status, or kept."""

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ridepulse.functions.timecols import utc_day
 from ridepulse.operators import windows as W
-from ridepulse.operators.records import filter_pickups
-from ridepulse.plans.feed import kept_records
+from ridepulse.operators.records import DROPOFF, filter_pickups
+from ridepulse.plans.feed import decoded, distinct_messages, kept_records
 from ridepulse.sources.messages import LIVE
 
 STATUS_COUNT_COLUMNS = ("ride_status", "count", "window_start", "window_end")
@@ -55,6 +55,21 @@ def duplicates_dropped(spark: SparkSession, folder: str, window_seconds: int = 3
     return counts.select("window_start", "window_end", "ride_status", "raw", "distinct", "dropped")
 
 
+def grouped_field_totals(spark: SparkSession, folder: str, key: str = "passenger_count", field: str = "meter_reading",
+                         status: str = DROPOFF, deduplicate: bool = False, window_seconds: int = 3600,
+                         subscription: str = LIVE) -> DataFrame:
+    """Per window and value of one payload field, the messages of a status and their total of another field.
+
+    By default, fares by number of passengers.  Values group by their text, and
+    nulls are a group.  Deduplicated, a ride counts once per window and value, with
+    its first message.
+    """
+    rows = decoded(spark, folder, subscription).where(F.col("accepted") & (F.col("ride_status") == status)).select(
+        "message_id", "publish_time", "ride_id", F.col(key).cast("string").alias("group"), F.col(field).try_cast("double").alias("value"))
+    totals = W.aggregate_windows(W.with_window(distinct_messages(rows), window_seconds), "group", "value", deduplicate)
+    return totals.select("window_start", "window_end", "group", "count", "total")
+
+
 def hourly_ride_summary(spark: SparkSession, folder: str, deduplicate: bool = True,
                         window_seconds: int = 3600, subscription: str = LIVE) -> DataFrame:
     """Per window: trips started, trips ended and passengers carried, side by side."""

@@ -4,21 +4,14 @@ A table is a directory of Parquet files.  It must exist before the job
 appends to it (the job never creates its targets), and rows are matched to
 the table's columns by name.
 
-`append_once` makes a micro-batch's append idempotent, so a batch replayed
-after a crash adds nothing.  Spark writes the rows into a staging folder
-inside the table (hidden from readers because its name starts with ``_``),
-a manifest names that attempt, the files are renamed into the table under
-names derived from the sink and batch ids, and a commit marker closes the
-batch.  A replay finds the marker and returns; a replay after a partial
-commit finds the manifest and moves only the files still staged.
-Superseded staging attempts are left in place, never deleted.
+`append_once` gives each micro-batch a folder of its own inside the table, so a
+batch replayed after a crash takes the place of its earlier attempt.
+`read_rows` reads a table with all its folders.
 """
 
 from __future__ import annotations
 
-import uuid
-
-import pyarrow.fs as pafs
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,7 +51,8 @@ DUPLICATE_LOG_SCHEMA = T.StructType([
     T.StructField("dropped", T.LongType()),
 ])
 
-
+LATE_RECORDS_SCHEMA = ("message_id long, publish_time timestamp, ride_id string, ride_status string, passenger_count long, "
+                       "window_start timestamp, window_end timestamp")
 RIDE_GROUPS_SCHEMA = ("window_start timestamp, window_end timestamp, ride_status string, ride_id string, message_id long, "
                       "publish_time timestamp, passenger_count long, copies long")
 
@@ -67,30 +61,24 @@ class TableMissing(FileNotFoundError):
     """The target table does not exist; the job does not create targets."""
 
 
-def filesystem(path: str) -> tuple[pafs.FileSystem, str]:
-    """The filesystem holding ``path`` (local, HDFS, object stores) and the path in it."""
-    return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
-
-
-def exists(fs: pafs.FileSystem, path: str) -> bool:
-    """Whether a file or folder exists."""
-    return fs.get_file_info(path).type != pafs.FileType.NotFound
-
-
 def create_table(spark: SparkSession, path: str, schema: T.StructType | str) -> None:
-    """Create an empty table (the one-time setup step before a job appends)."""
-    fs, root = filesystem(path)
-    if exists(fs, root):
-        raise FileExistsError(path)
+    """Create an empty table (the one-time setup step before a job appends); fails if there is one."""
     spark.createDataFrame([], schema).write.parquet(path)
 
 
+def read_rows(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a table, whoever appended them; raises `TableMissing` when it is absent."""
+    try:
+        return spark.read.option("recursiveFileLookup", "true").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise TableMissing(f"target table {path} does not exist") from error
+
+
 def table_schema(spark: SparkSession, path: str) -> T.StructType:
     """Schema of an existing table; raises `TableMissing` when it is absent."""
-    fs, root = filesystem(path)
-    if fs.get_file_info(root).type != pafs.FileType.Directory:
-        raise TableMissing(f"target table {path} does not exist")
-    return spark.read.parquet(path).schema
+    return read_rows(spark, path).schema
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -101,39 +89,16 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def append_once(df: DataFrame, path: str, sink_id: str, batch_id: int,
-                schema: T.StructType | None = None) -> bool:
-    """Append ``df`` to the table at ``path`` once per ``(sink_id, batch_id)``.
+def append_once(df: DataFrame, path: str, sink_id: str, batch_id: int, schema: T.StructType | None = None) -> None:
+    """Append ``df`` to the table at ``path``, once per ``(sink_id, batch_id)``.
 
+    The batch has its own folder, which Spark overwrites when the batch is
+    repeated.  ``sink_id`` must belong to one run of one job, as the ids made up
+    for a checkpoint do; then the folder can only hold that run's earlier attempt.
     ``schema`` is the table's schema when the caller has read it already.
-    Returns False when that batch was already committed.
     """
-    spark = df.sparkSession
-    schema = schema or table_schema(spark, path)
-    fs, root = filesystem(path)
-    marker = f"{root}/_commits/{sink_id}/{batch_id}"
-    if exists(fs, marker):
-        return False
-    staging = f"{root}/_staging/{sink_id}/{batch_id}"
-    manifest = f"{staging}/_manifest"
-    if not fs.get_file_info(manifest).size:  # none, or an empty one
-        attempt = uuid.uuid4().hex
-        conform(df, schema).write.parquet(f"{staging}/{attempt}")
-        fs.create_dir(staging, recursive=True)
-        # Written under another name first: a crash leaves no half-written manifest.
-        with fs.open_output_stream(f"{manifest}-{attempt}") as out:
-            out.write(attempt.encode())
-        fs.move(f"{manifest}-{attempt}", manifest)
-    with fs.open_input_stream(manifest) as src:
-        attempt = src.read().decode()
-    selector = pafs.FileSelector(f"{staging}/{attempt}", allow_not_found=True)
-    for info in fs.get_file_info(selector):
-        if info.type == pafs.FileType.File and info.base_name.endswith(".parquet"):
-            fs.move(info.path, f"{root}/{sink_id}-{batch_id}-{info.base_name}")
-    fs.create_dir(f"{root}/_commits/{sink_id}", recursive=True)
-    with fs.open_output_stream(marker) as out:
-        out.write(b"")
-    return True
+    schema = schema or table_schema(df.sparkSession, path)
+    conform(df, schema).write.mode("overwrite").parquet(f"{path}/{sink_id}-{batch_id}")
 
 
 def append(df: DataFrame, path: str) -> None:

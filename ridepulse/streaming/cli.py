@@ -39,6 +39,7 @@ def parse(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--passenger-counts", required=True)
     p.add_argument("--rejects", default=None)
     p.add_argument("--duplicate-log", default=None)
+    p.add_argument("--late-records", default=None, help="table for kept messages that arrive after their window has closed")
     p.add_argument("--archive", default=None, help="filtered_records table; archiving is on when given")
     return p.parse_args(argv)
 
@@ -53,7 +54,8 @@ def main(argv: list[str] | None = None) -> None:
         max_files_per_trigger=args.max_files_per_trigger,
     )
     targets = J.Targets(status_counts=args.status_counts, passenger_counts=args.passenger_counts,
-                        rejects=args.rejects, filtered_records=args.archive, duplicate_log=args.duplicate_log)
+                        rejects=args.rejects, filtered_records=args.archive, duplicate_log=args.duplicate_log,
+                        late_records=args.late_records)
     queries = [J.start_aggregates(spark, args.source, args.checkpoint, targets, options,
                                   args.available_now, args.trigger, args.format)]
     if targets.rejects or targets.filtered_records:

@@ -11,6 +11,8 @@ Aggregates query
     appends them, exactly once, to ``status_counts`` and (pickups) to
     ``passenger_counts``.  Records for closed windows are left out; the
     query's progress reports their number as ``numRowsDroppedByWatermark``.
+    With a ``late_records`` target they are written there instead, each once
+    (see `ridepulse.streaming.closing`).
     The watermark advances with every message of the subscription, enroute
     and rejected ones included, because the decode ends in a metrics node
     that keeps the status filter above it.
@@ -37,7 +39,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ridepulse.operators import decode as D
 from ridepulse.operators import windows as W
 from ridepulse.operators.records import PICKUP, filter_status, is_kept, processing_stamp
-from ridepulse.sinks.tables import append_once, table_schema
+from ridepulse.sinks.tables import append_once, create_table, read_rows, table_schema
+from ridepulse.streaming.closing import settle_messages
 from ridepulse.streaming.options import JobOptions, pin
 from ridepulse.streaming.source import deliver_once, envelope_stream, of_feed
 
@@ -51,6 +54,7 @@ class Targets:
     rejects: str | None = None
     filtered_records: str | None = None
     duplicate_log: str | None = None
+    late_records: str | None = None
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -75,6 +79,12 @@ def window_messages(spark: SparkSession, source: str | DataFrame, options: JobOp
     return grouped.select(W.WINDOW, "ride_status", "ride_id", "message_id", "copy.*")
 
 
+def settled_messages(spark: SparkSession, source: str | DataFrame, options: JobOptions, fmt: str = "parquet") -> DataFrame:
+    """As `window_messages`, with messages for closed windows too, marked ``late``."""
+    kept = filter_status(D.accepted(decoded_stream(spark, source, options, fmt, event_time=True)))
+    return settle_messages(kept, options.window_seconds, options.redelivery_seconds)
+
+
 def _target_schemas(spark: SparkSession, *paths: str | None) -> dict:
     """Schemas of the targets, read once at launch; fails if one is missing."""
     return {path: table_schema(spark, path) for path in paths if path is not None}
@@ -84,12 +94,24 @@ def start_aggregates(spark: SparkSession, source: str | DataFrame, checkpoint: s
                      options: JobOptions, available_now: bool = False,
                      interval: str = "30 seconds", fmt: str = "parquet") -> StreamingQuery:
     """Start the aggregates query; targets must exist."""
-    schemas = _target_schemas(spark, targets.status_counts, targets.passenger_counts, targets.duplicate_log)
-    options = pin(checkpoint, options)
-    messages = window_messages(spark, source, options, fmt)
+    schemas = _target_schemas(spark, targets.status_counts, targets.passenger_counts, targets.duplicate_log, targets.late_records)
+    options = pin(spark, checkpoint, options)
+    messages = (settled_messages if targets.late_records else window_messages)(spark, source, options, fmt)
     sink = f"{options.job_id}-windows"
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if not targets.late_records:
+            write_counts(batch, batch_id)
+            return
+        batch = batch.persist()
+        try:
+            late = batch.where("late").select("*", *W.bounds())
+            append_once(late, targets.late_records, sink, batch_id, schemas[targets.late_records])
+            write_counts(batch.where("not late"), batch_id)
+        finally:
+            batch.unpersist()
+
+    def write_counts(batch: DataFrame, batch_id: int) -> None:
         # A micro-batch closes a handful of windows: one file per table and
         # batch keeps the tables free of small files.
         closed = W.count_windows(batch, options.deduplicate).coalesce(1).persist()
@@ -116,7 +138,7 @@ def start_records(spark: SparkSession, source: str | DataFrame, checkpoint: str,
     """Start the records query: rejects always, the archive when asked."""
     archive = targets.filtered_records if options.archive else None
     schemas = _target_schemas(spark, targets.rejects, archive)
-    options = pin(checkpoint, options)
+    options = pin(spark, checkpoint, options)
     decoded = decoded_stream(spark, source, options, fmt)
     wanted = decoded.where(~F.col("accepted") | is_kept()) if archive else decoded.where(~F.col("accepted"))
     narrow = wanted.select(*D.RECORD_COLUMNS, "subscription", "accepted", "reason", "missing_field",
@@ -156,6 +178,18 @@ def run_job(spark: SparkSession, source: str | DataFrame, checkpoint: str, targe
     return {q.name: q.lastProgress for q in queries}
 
 
+def window_outcomes(spark: SparkSession, targets: Targets) -> DataFrame:
+    """Per window and status, the ``messages`` that arrived: those in the ``count`` and those set aside as ``late``.
+
+    For a job without deduplication, whose tables hold nothing else.
+    """
+    keys = ["ride_status", "window_start", "window_end"]
+    counted = read_rows(spark, targets.status_counts).select(*keys, "count", F.lit(0).cast("long").alias("late"))
+    late = read_rows(spark, targets.late_records).select(*keys, F.lit(0).cast("long").alias("count"), F.lit(1).cast("long").alias("late"))
+    both = counted.union(late).groupBy(*keys).agg(F.sum("count").alias("count"), F.sum("late").alias("late"))
+    return both.select(*keys, (F.col("count") + F.col("late")).alias("messages"), "count", "late")
+
+
 # ------------------------------------------------------------------ lookups
 RIDE_EVENTS_SCHEMA = ("ride_id string, ride_status string, first_message_id long, first_publish_time timestamp, "
                       "timestamp timestamp, passenger_count long, copies long, last_publish_time timestamp")
@@ -179,8 +213,15 @@ def merge_events(summaries: DataFrame) -> DataFrame:
 
 def ride_events(spark: SparkSession, lookup: str) -> DataFrame:
     """The lookup table: first-seen pickup and dropoff of each ride, merged from
-    the appended summaries.  Writing it to a new table compacts a long one."""
-    return merge_events(spark.read.parquet(lookup))
+    the appended summaries."""
+    return merge_events(read_rows(spark, lookup))
+
+
+def compact_ride_events(spark: SparkSession, lookup: str, compacted: str) -> None:
+    """Write the lookup table to a new one with one row per ride and status.  A
+    job can go on appending to it."""
+    create_table(spark, compacted, RIDE_EVENTS_SCHEMA)
+    append_once(ride_events(spark, lookup), compacted, "compacted", 0)
 
 
 def start_ride_lookup(spark: SparkSession, source: str | DataFrame, checkpoint: str, lookup: str,
@@ -188,7 +229,7 @@ def start_ride_lookup(spark: SparkSession, source: str | DataFrame, checkpoint:
                       interval: str = "30 seconds", fmt: str = "parquet") -> StreamingQuery:
     """Append each micro-batch's summaries to the lookup table, which must exist."""
     schema = table_schema(spark, lookup)
-    options = pin(checkpoint, options)
+    options = pin(spark, checkpoint, options)
     kept = decoded_stream(spark, source, options, fmt).where("accepted").where(is_kept()).select("subscription", *D.RECORD_COLUMNS)
     once = deliver_once(kept, options.redelivery_seconds)
 
@@ -216,7 +257,7 @@ def start_ride_groups(spark: SparkSession, source: str | DataFrame, checkpoint:
     """Append each ride's first pickup or dropoff record per window, with its
     number of records, when the window closes."""
     schema = table_schema(spark, target)
-    options = pin(checkpoint, options)
+    options = pin(spark, checkpoint, options)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         groups = W.ride_groups(batch).select("*", *W.bounds())

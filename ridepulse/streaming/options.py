@@ -13,10 +13,12 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from ridepulse.sinks.tables import exists, filesystem
+from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
+
 from ridepulse.sources.messages import LIVE
 
-OPTIONS_FILE = "ride_job_options.json"
+OPTIONS_FOLDER = "ride_job_options"
 _PINNED = ("subscription", "window_seconds", "deduplicate")
 
 
@@ -33,28 +35,31 @@ class JobOptions:
     # How long after its first delivery a redelivered copy of a message is recognised.
     redelivery_seconds: float = 86_400.0
     max_files_per_trigger: int | None = None
-    # Identifies this job's commits in its target tables.
+    # Names this job's folders in its target tables; made up at the first launch.
     job_id: str = ""
 
 
-def pin(checkpoint: str, options: JobOptions) -> JobOptions:
+def _stored(spark: SparkSession, folder: str) -> dict | None:
+    try:
+        row = spark.read.text(folder, wholetext=True).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return json.loads(row.value) if row else None
+
+
+def pin(spark: SparkSession, checkpoint: str, options: JobOptions) -> JobOptions:
     """Options to run with: stored ones on a restart, else ``options``, stored."""
-    fs, root = filesystem(checkpoint)
-    path = f"{root}/{OPTIONS_FILE}"
-    if exists(fs, path):
-        with fs.open_input_stream(path) as src:
-            stored = json.loads(src.read().decode())
+    folder = f"{checkpoint}/{OPTIONS_FOLDER}"
+    if stored := _stored(spark, folder):
         for name in _PINNED:
             if stored[name] != getattr(options, name):
                 raise ValueError(
                     f"checkpoint {checkpoint} was started with {name}={stored[name]!r}; "
                     "changing it needs a new checkpoint"
                 )
-        return dataclasses.replace(
-            options, start_at=stored["start_at"], job_id=stored["job_id"]
-        )
-    pinned = dataclasses.replace(options, job_id=options.job_id or uuid.uuid4().hex[:12])
-    fs.create_dir(root, recursive=True)
-    with fs.open_output_stream(path) as out:
-        out.write(json.dumps(dataclasses.asdict(pinned)).encode())
+        return dataclasses.replace(options, start_at=stored["start_at"], job_id=stored["job_id"])
+    pinned = dataclasses.replace(options, job_id=uuid.uuid4().hex[:12])
+    spark.createDataFrame([(json.dumps(dataclasses.asdict(pinned)),)], "value string").coalesce(1).write.mode("append").text(folder)
     return pinned

@@ -53,6 +53,12 @@ def as_int(value):
     return None
 
 
+def as_double(value):
+    if isinstance(value, bool) or not isinstance(value, (int, float)):
+        return None
+    return float(value)
+
+
 def decode(data: bytes):
     """(verdict, missing, record dict or None, parsed object or None)."""
     try:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from ridepulse.plans import audit, audit_sql, runs
+from ridepulse.plans import audit, audit_sql, deliveries, repair, runs
 from tests.compare import assert_same_rows, rows_of, spark_rows
 from tests.conftest import data_dir
 
@@ -23,8 +23,10 @@ CASES = {
     "stored_window_gaps": (runs.stored_window_gaps, audit_sql.STORED_WINDOW_GAPS_SQL),
     "audit_duplicates": (audit.audit_duplicates, audit_sql.AUDIT_DUPLICATES_SQL),
     "archive_gaps": (runs.archive_gaps, audit_sql.ARCHIVE_GAPS_SQL),
+    "repaired_status_counts": (repair.repaired_status_counts, repair.REPAIRED_STATUS_COUNTS_SQL),
+    "subscription_backlog": (deliveries.subscription_backlog, deliveries.SUBSCRIPTION_BACKLOG_SQL),
 }
-TABLES = ("filtered_records", "status_counts", "passenger_counts", "job_runs")
+TABLES = ("filtered_records", "status_counts", "passenger_counts", "job_runs", "ride_messages", "message_deliveries")
 
 
 def duck(folder: str, sql: str):

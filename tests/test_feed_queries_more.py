@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
 from ridepulse.plans import profile, records, runs, windows
+from ridepulse.sources.messages import ENVELOPE_SCHEMA
+from ridepulse.sources.tables import table_path
 from tests import brute
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_dir
@@ -98,12 +100,54 @@ def test_stream_profile(spark, sf):
     folder = data_dir(sf)
     dec = brute.verdicts(folder)
     per_window = Counter(brute.window_start(pt) for pt, *_ in dec.values())
-    cells = Counter((brute.window_start(pt), rec["ride_status"] if v is None else "rejected")
+    cells = Counter((brute.window_start(pt), rec["ride_status"] if v is None else None, v is not None)
                     for pt, v, m, rec, _ in dec.values())
-    expected = [(ws, ws + HOUR, s, n, n / per_window[ws], n / 3600.0) for (ws, s), n in cells.items()]
+    expected = [(ws, ws + HOUR, s, rejected, n, n / per_window[ws], n / 3600.0) for (ws, s, rejected), n in cells.items()]
     assert_same_rows(_sorted(spark_rows(profile.stream_profile(spark, folder))), _sorted(expected))
 
 
+def test_stream_profile_tells_rejects_from_a_status_of_that_name(spark, scratch):
+    """Messages made up for the test: one is not JSON, one ride's status reads "rejected", one has none."""
+    at = datetime(2026, 3, 2, 7, 5)
+    payload = '{"ride_id": "a", "timestamp": "", "passenger_count": 1, "ride_status": %s}'
+    rows = [(i, at, "rides-live", bytearray(d.encode())) for i, d in enumerate(["no", payload % '"rejected"', payload % "null"])]
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(table_path(scratch, "ride_messages"))
+    found = {(r.status, r.rejected, r.messages) for r in profile.stream_profile(spark, scratch).collect()}
+    assert found == {(None, True, 1), ("rejected", False, 1), (None, False, 1)}
+
+
+@pytest.mark.parametrize("sf", SETS)
+def test_reject_examples(spark, sf):
+    folder = data_dir(sf)
+    data = brute.messages(folder)
+    groups = defaultdict(list)
+    for mid, pt, reason, missing in brute.rejects(folder):
+        groups[brute.window_start(pt), reason, missing, bytes(data[mid][1])].append((pt, mid))
+    expected = [(*key, len(seen), min(seen)[1], min(seen)[0], max(seen)[0]) for key, seen in groups.items()]
+    assert_same_rows(_sorted(spark_rows(profile.reject_examples(spark, folder))), _sorted(expected))
+
+
+@pytest.mark.parametrize("options", [{}, {"deduplicate": True}, {"key": "ride_status", "field": "passenger_count", "status": "pickup"}])
+@pytest.mark.parametrize("sf", SETS)
+def test_grouped_field_totals(spark, sf, options):
+    folder = data_dir(sf)
+    status = options.get("status", "dropoff")
+    groups = defaultdict(list)
+    for mid, (pt, v, _, rec, obj) in sorted(brute.decoded(folder).items(), key=lambda m: (m[1][0], m[0])):
+        if v is None and rec["ride_status"] == status:
+            key = rec[options.get("key", "passenger_count")]
+            value = rec["passenger_count"] if "field" in options else brute.as_double(obj.get("meter_reading"))
+            groups[brute.window_start(pt), None if key is None else str(key)].append((rec["ride_id"], value))
+    expected = []
+    for (ws, key), rows in groups.items():
+        if options.get("deduplicate"):
+            rows = list(dict(reversed(rows)).items())
+        values = [v for _, v in rows if v is not None]
+        total = float(sum(values)) if values else None
+        expected.append((ws, ws + HOUR, key, len(rows), "NaN" if total is not None and math.isnan(total) else total))
+    assert_same_rows(_sorted(spark_rows(windows.grouped_field_totals(spark, folder, **options))), _sorted(expected))
+
+
 @pytest.mark.parametrize("sf", SETS)
 def test_status_values_and_anomalies(spark, sf):
     folder = data_dir(sf)

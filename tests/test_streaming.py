@@ -6,6 +6,7 @@ All messages below are made up for the tests.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import os
 import uuid
@@ -114,7 +115,7 @@ def make_targets(spark, root) -> J.Targets:
 
 def status_rows(spark, targets):
     return sorted((r["window_start"].strftime("%H:%M:%S"), r["ride_status"], r["count"])
-                  for r in spark.read.parquet(targets.status_counts).collect())
+                  for r in T.read_rows(spark, targets.status_counts).collect())
 
 
 def run_aggregates(spark, landing, checkpoint, targets, options):
@@ -150,10 +151,10 @@ def test_replay_closes_each_window_once(spark, scratch):
     assert dropped == 1
 
     passengers = sorted((r["window_start"].strftime("%H:%M:%S"), r["sum_passengers"])
-                        for r in spark.read.parquet(targets.passenger_counts).collect())
+                        for r in T.read_rows(spark, targets.passenger_counts).collect())
     assert passengers == [("07:00:00", 6), ("08:00:00", 8)]
     log = {(r["window_start"].strftime("%H:%M:%S"), r["ride_status"]): (r["raw"], r["distinct"], r["dropped"])
-           for r in spark.read.parquet(targets.duplicate_log).collect()}
+           for r in T.read_rows(spark, targets.duplicate_log).collect()}
     assert log[("07:00:00", "pickup")] == (4, 3, 1)
 
 
@@ -175,7 +176,7 @@ def test_records_query_archives_kept_rows_and_rejects(spark, scratch):
     landing.land(set(range(1, 13)))
     start = datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)
     J.await_all(J.start_records(spark, landing.path, os.path.join(scratch, "cp"), targets, options, True))
-    archive = spark.read.parquet(targets.filtered_records)
+    archive = T.read_rows(spark, targets.filtered_records)
     assert archive.count() == 9
     assert archive.where(F.col("processed") < F.lit(start)).count() == 0
 
@@ -191,19 +192,28 @@ def test_append_once_is_idempotent(spark, scratch):
     path = os.path.join(scratch, "status_counts")
     T.create_table(spark, path, T.STATUS_COUNTS_SCHEMA)
     rows = spark.createDataFrame([("pickup", 3, at("07:00:00"), at("08:00:00"))], T.STATUS_COUNTS_SCHEMA)
-    assert T.append_once(rows, path, "job", 7)
-    assert not T.append_once(rows, path, "job", 7)
-    assert T.append_once(rows, path, "job", 8)
-    assert spark.read.parquet(path).count() == 2
+    for batch in (7, 7, 8):
+        T.append_once(rows, path, "job", batch)
+    assert T.read_rows(spark, path).count() == 2
 
 
-def test_options_are_pinned_to_the_checkpoint(scratch):
-    first = pin(scratch, JobOptions(deduplicate=True, start_at="2026-03-02 00:00:07"))
-    again = pin(scratch, JobOptions(deduplicate=True, start_at="2026-03-03 10:00:00"))
+def test_tables_take_any_path_that_spark_takes(spark, scratch):
+    path = f"file:{scratch}/status_counts"
+    T.create_table(spark, path, T.STATUS_COUNTS_SCHEMA)
+    rows = spark.createDataFrame([("pickup", 3, at("07:00:00"), at("08:00:00"))], T.STATUS_COUNTS_SCHEMA)
+    rows.write.mode("append").parquet(path)
+    T.append_once(rows, path, "job", 0)
+    assert T.read_rows(spark, path).count() == 2
+    assert pin(spark, f"file:{scratch}/cp", JobOptions()).job_id == pin(spark, f"{scratch}/cp", JobOptions()).job_id
+
+
+def test_options_are_pinned_to_the_checkpoint(spark, scratch):
+    first = pin(spark, scratch, JobOptions(deduplicate=True, start_at="2026-03-02 00:00:07"))
+    again = pin(spark, scratch, JobOptions(deduplicate=True, start_at="2026-03-03 10:00:00"))
     assert again.start_at == "2026-03-02 00:00:07"
     assert again.job_id == first.job_id
     with pytest.raises(ValueError):
-        pin(scratch, JobOptions(deduplicate=False))
+        pin(spark, scratch, JobOptions(deduplicate=False))
 
 
 def test_ride_lookup_merges_appended_summaries(spark, scratch):
@@ -218,6 +228,9 @@ def test_ride_lookup_merges_appended_summaries(spark, scratch):
     first = rows["a", "pickup"]
     assert (first.first_message_id, first.passenger_count, first.copies, first.last_publish_time) == (1, 2, 2, at("07:20:00"))
     assert rows["a", "dropoff"].copies == 2 and rows["b", "pickup"].copies == 1
+    compacted = os.path.join(scratch, "compacted")
+    J.compact_ride_events(spark, path, compacted)
+    assert {(r.ride_id, r.ride_status): r for r in T.read_rows(spark, compacted).collect()} == rows
 
 
 def test_late_messages_count_while_their_window_is_open(spark, scratch):
@@ -241,8 +254,24 @@ def test_late_messages_count_while_their_window_is_open(spark, scratch):
     assert status_rows(spark, targets) == [("07:00:00", "dropoff", 2), ("07:00:00", "pickup", 3), ("09:00:00", "dropoff", 1)]
     assert sum(op["numRowsDroppedByWatermark"] for p in query.recentProgress for op in p["stateOperators"]) == 1
     J.await_all(J.start_records(spark, landing.path, os.path.join(scratch, "cp"), targets, options, True))
-    assert [r.message_id for r in spark.read.parquet(targets.rejects).collect()] == [50]
-    assert spark.read.parquet(targets.filtered_records).count() == 7
+    assert [r.message_id for r in T.read_rows(spark, targets.rejects).collect()] == [50]
+    assert T.read_rows(spark, targets.filtered_records).count() == 7
+
+
+def test_messages_for_closed_windows_are_set_aside(spark, scratch):
+    """Records 13 and 10 come after their windows have closed, 13 twice; copies of counted records are not late."""
+    landing = Landing(spark, scratch)
+    late = os.path.join(scratch, "tables", "late_records")
+    targets = dataclasses.replace(make_targets(spark, os.path.join(scratch, "tables")), late_records=late)
+    T.create_table(spark, late, T.LATE_RECORDS_SCHEMA)
+    for ids in ({1, 3, 4}, {1, 5, 6, 8, 9}, {11}, {12, 13, 1}, {13, 10, 9}):
+        landing.land(ids)
+        run_aggregates(spark, landing, os.path.join(scratch, "cp"), targets, JobOptions(max_files_per_trigger=1))
+    assert status_rows(spark, targets) == [("07:00:00", "dropoff", 2), ("07:00:00", "pickup", 4),
+                                           ("08:00:00", "pickup", 1), ("09:00:00", "dropoff", 1)]
+    assert sorted((r.message_id, r.ride_id, r.passenger_count) for r in T.read_rows(spark, late).collect()) == [(10, "e", 6), (13, "f", 1)]
+    outcomes = {(r.window_start.hour, r.ride_status): (r.messages, r["count"], r.late) for r in J.window_outcomes(spark, targets).collect()}
+    assert outcomes == {(7, "dropoff"): (2, 2, 0), (7, "pickup"): (5, 4, 1), (8, "pickup"): (2, 1, 1), (9, "dropoff"): (1, 1, 0)}
 
 
 def test_job_reads_a_streaming_frame(spark, scratch):
@@ -254,17 +283,6 @@ def test_job_reads_a_streaming_frame(spark, scratch):
     assert ("07:00:00", "pickup", 3) in status_rows(spark, targets)
 
 
-def test_append_once_survives_an_empty_manifest(spark, scratch):
-    """A crash while the manifest was written must not lose the batch."""
-    path = os.path.join(scratch, "status_counts")
-    T.create_table(spark, path, T.STATUS_COUNTS_SCHEMA)
-    os.makedirs(os.path.join(path, "_staging", "job", "5"))
-    open(os.path.join(path, "_staging", "job", "5", "_manifest"), "w").close()
-    rows = spark.createDataFrame([("pickup", 3, at("07:00:00"), at("08:00:00"))], T.STATUS_COUNTS_SCHEMA)
-    assert T.append_once(rows, path, "job", 5) and not T.append_once(rows, path, "job", 5)
-    assert spark.read.parquet(path).count() == 1
-
-
 def test_command_line_launch(spark, scratch):
     from ridepulse.streaming import cli
 
@@ -279,25 +297,21 @@ def test_command_line_launch(spark, scratch):
     ])
     assert status_rows(spark, targets) == [("07:00:00", "dropoff", 1), ("07:00:00", "pickup", 3),
                                            ("08:00:00", "pickup", 2), ("09:00:00", "dropoff", 1)]
-    assert spark.read.parquet(targets.filtered_records).count() == 9
+    assert T.read_rows(spark, targets.filtered_records).count() == 9
 
 
-def test_append_once_finishes_a_partial_commit(spark, scratch):
-    """A batch that crashed after staging and moving some files is completed
-    by its replay, without writing its rows again."""
+def test_append_once_replaces_an_unfinished_attempt(spark, scratch):
+    """A batch that crashed after some of its files were written has each row once after its replay."""
     path = os.path.join(scratch, "status_counts")
     T.create_table(spark, path, T.STATUS_COUNTS_SCHEMA)
     rows = spark.createDataFrame([("pickup", n, at("07:00:00"), at("08:00:00")) for n in range(6)],
                                  T.STATUS_COUNTS_SCHEMA).repartition(3)
-    staging = os.path.join(path, "_staging", "job", "5")
-    rows.write.parquet(os.path.join(staging, "attempt"))
-    with open(os.path.join(staging, "_manifest"), "w") as out:
-        out.write("attempt")
-    staged = sorted(f for f in os.listdir(os.path.join(staging, "attempt")) if f.endswith(".parquet"))
-    os.rename(os.path.join(staging, "attempt", staged[0]), os.path.join(path, f"job-5-{staged[0]}"))
-    assert T.append_once(rows, path, "job", 5)
-    assert not T.append_once(rows, path, "job", 5)
-    assert sorted(r["count"] for r in spark.read.parquet(path).collect()) == list(range(6))
+    T.append_once(rows, path, "job", 5)
+    folder = os.path.join(path, "job-5")
+    os.remove(os.path.join(folder, "_SUCCESS"))
+    os.remove(os.path.join(folder, next(f for f in os.listdir(folder) if f.endswith(".parquet"))))
+    T.append_once(rows, path, "job", 5)
+    assert sorted(r["count"] for r in T.read_rows(spark, path).collect()) == list(range(6))
 
 
 def test_run_job_processes_what_has_landed(spark, scratch):
@@ -309,8 +323,8 @@ def test_run_job_processes_what_has_landed(spark, scratch):
     assert len(progress) == 2
     assert status_rows(spark, targets) == [("07:00:00", "dropoff", 2), ("07:00:00", "pickup", 4),
                                            ("08:00:00", "pickup", 2), ("09:00:00", "dropoff", 1)]
-    assert spark.read.parquet(targets.rejects).count() == 0
-    assert spark.read.parquet(targets.filtered_records).count() == 9
+    assert T.read_rows(spark, targets.rejects).count() == 0
+    assert T.read_rows(spark, targets.filtered_records).count() == 9
 
 
 @pytest.mark.parametrize("dedup", [False, True])
