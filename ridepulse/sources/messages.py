@@ -69,13 +69,11 @@ def one_per_message(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a frame round-robin over the cores when its scan has fewer
-    splits than cores (a single small file), so CPU-heavy decoding runs in
-    parallel.  Round-robin keeps the tasks even however many copies one
-    message has; large inputs already arrive in many splits and are left
-    alone."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    """In a local session, spread a scan with fewer splits than cores (a single
+    small file) round-robin over the cores, so that decoding runs in parallel.
+    On a cluster the scan's splits are left as they are: no payload moves."""
+    context = df.sparkSession.sparkContext
+    cores = context.defaultParallelism
+    if context.master.startswith("local") and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
