@@ -3,6 +3,9 @@ from __future__ import annotations
 import hashlib
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from ridepulse.llm.personal_data import find_spans, fit_proposals, mask_text, span_report
 from tests.llm.odd_rows import documents, no_documents
 
@@ -53,6 +56,20 @@ def test_adds_numbers_that_run_together(spark):
     assert not row.base and row.masked == "[card] [card]"
 
 
+@pytest.mark.parametrize("confirmed", [False, True])
+def test_finds_common_looser_forms_and_leaves_other_numbers(spark, confirmed):
+    """National phone numbers and spelled-out addresses in every text, made up, beside order and part numbers."""
+    strict = " or +1 (017) 555-7713 or jo@mail.com" if confirmed else ""
+    rows = [(i, f"order 36{i:03d}45678 part {i:04d}-11-2026 v1.2.{i}; call (017) 555-{i:04d} or jo{i} (at) mail (dot) com{strict if i % 4 == 0 else ''}")
+            for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = find_spans(docs, fit_proposals(docs))
+    masked = found.select("doc_id", mask_text(found.text, F.concat("base", "added")).alias("masked")).collect()
+    for i, text in masked:
+        more = " or [phone] or [email]" if strict and i % 4 == 0 else ""
+        assert text == f"order 36{i:03d}45678 part {i:04d}-11-2026 v1.2.{i}; call [phone] or [email]{more}"
+
+
 def test_odd_and_no_rows(spark):
     docs = documents(spark)
     assert span_report(docs, fit_proposals(docs)).count() == docs.count()
