@@ -3,7 +3,7 @@
 Texts become templates: numbers, names and units turn into typed placeholders,
 other words lose case and punctuation.  Windows of a template are hashed and
 joined with the benchmark's windows; those with few plain words must agree in
-their own words.  A matched window still holds its own
+their own words.  A name of several words is one placeholder.  A matched window still holds its own
 values, the slots.  A question counts as found when more than half of its windows
 stand at one place, so that a stock phrase is not enough, and one value in it
 always stands for the same value in the document.
@@ -24,7 +24,7 @@ from ridepulse.operators.lineage import materialize
 from ridepulse.sources.tables import read_table
 
 WINDOW = 8
-#: Words of a shortest question, and plain words of a window that may have other values.
+#: Plain words of a window that may have other values.  Questions of fewer words must be sentences of their own.
 LITERALS = 5
 #: A question is found when more than this share of its windows is.
 SHARE = 0.5
@@ -54,15 +54,18 @@ def _hashes_of(words: list[str]) -> np.ndarray:
 _UNIT_HASHES = np.sort(_hashes_of(UNITS))
 
 
-def template_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(own hash of each word, its hash in the template, first word of each text and the end)."""
+def template_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(own hash of each word, its hash in the template, whether it opens a sentence, first word of each text and the end).
+
+    Names with only spaces in between count as one word.
+    """
     digit = _DIGIT[data]
     inside = _LETTER_OR_DIGIT[data]
     inside[1:-1] |= _POINT[data[1:-1]] & digit[:-2] & digit[2:]  # 1,000.5 is one word
     starts = bw.word_starts(~inside, offsets)
     bounds = np.searchsorted(starts, offsets)
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), bounds
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, bool), bounds
     up, down = bw.powers(len(data))
     own = bw.mix(np.add.reduceat(np.where(inside, _VALUES[data], np.uint64(0)) * up, starts) * down[starts])
     number = np.maximum.reduceat(digit, starts)
@@ -74,7 +77,14 @@ def template_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     name = _UPPER[data[starts]] & ~_UPPER[data[second]] & ~opens
     unit = np.zeros(len(starts), dtype=bool)
     unit[1:] = number[:-1] & (_UNIT_HASHES[np.searchsorted(_UNIT_HASHES, own[1:]).clip(max=len(_UNIT_HASHES) - 1)] == own[1:])
-    return own, np.select([number, unit, name], [NUMBER, UNIT, NAME], own), bounds
+    name &= ~number & ~unit
+    signs = np.cumsum(~inside & (data != 32))[starts]
+    first = np.ones(len(starts), dtype=bool)
+    first[1:] = ~(name[1:] & name[:-1] & (signs[1:] == signs[:-1]))
+    kept = np.flatnonzero(first)
+    within = np.arange(len(starts)) - np.repeat(kept, np.diff(kept, append=len(starts)))
+    own = np.add.reduceat(own * up[within], kept)
+    return own, np.select([number[kept], unit[kept], name[kept]], [NUMBER, UNIT, NAME], own), opens[kept], np.searchsorted(starts[kept], offsets)
 
 
 def template_windows(texts: DataFrame, id_col: str, text_col: str, only: np.ndarray | None = None,
@@ -82,24 +92,28 @@ def template_windows(texts: DataFrame, id_col: str, text_col: str, only: np.ndar
     """Rows (id, position, windows of the text, size, exact, window hash, own words, template words) of the windows of each text.
 
     Windows are hashed by their template, or if ``exact`` by their own words.
-    Those of a question have WINDOW words, or all words of a shorter question of
-    at least LITERALS, and are exact if fewer than LITERALS words are plain.  With
-    ``forms``, the pairs (size, exact) to look for, windows of these sizes start at
-    every word.  ``only`` is a bit filter of window hashes; others are left out.
+    Those of a question have WINDOW words, or all words of a shorter question, and
+    are exact if fewer than LITERALS words are plain.  With ``forms``, the pairs
+    (size, exact) to look for, windows of these sizes start at every word, but those
+    of fewer than LITERALS words only where they are whole sentences.  ``only`` is a bit filter of window hashes; others are left out.
     """
     spark = texts.sparkSession
     shared = spark.sparkContext.broadcast(only) if only is not None else None
-    wanted = [(size, exact) for size in range(LITERALS, WINDOW + 1) for exact in (False, True)] if forms is None else forms
+    wanted = [(size, exact) for size in range(1, WINDOW + 1) for exact in (False, True)] if forms is None else forms
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in bw.slices(batch.column(1)):
-                own, template, bounds = template_words(data, offsets)
+                own, template, opens, bounds = template_words(data, offsets)
                 text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
                 at, words_in = np.arange(len(own)), np.diff(bounds)[text]
+                opens = np.append(opens, True)
                 plain = np.concatenate([[0], np.cumsum(template > UNIT)])
                 for size, exact in wanted:
                     keep = at + size <= bounds[1:][text]
+                    if size < LITERALS:
+                        end = np.minimum(at + size, len(own))
+                        keep &= opens[:-1] & (opens[end] | (end == bounds[1:][text]))
                     telling = plain[np.minimum(at + size, len(own))] - plain[at] >= LITERALS
                     if forms is None:
                         keep &= (telling != exact) & ((size == WINDOW) | (words_in == size))
@@ -130,7 +144,7 @@ def find_questions(docs: DataFrame, questions: DataFrame, doc_id: str = "doc_id"
 
     Columns: doc_id, item_id, windows (question windows found, more than SHARE of all), changed_slots
     (values that differ).  Null and empty texts match nothing; repeated rows
-    count once; questions with fewer than LITERALS words are not looked for.
+    count once; questions with fewer than LITERALS words are found where they are whole sentences.
     """
     asked = materialize(template_windows(questions, item_id, item_text).dropDuplicates(["id", "position", "window"]))
     # At most two forms for each size up to WINDOW.

@@ -17,7 +17,9 @@ Two documents link when the Jaccard similarity of their sets of distinct
 
 Steps 2 to 4 use whole sets and are exact.  Step 1 expects 80 percent of a sample
 of at least 38 marks and leaves a set out when the share found lies 5.5 standard
-deviations below, which loses about one link in ten million.
+deviations below.  Of links exactly at the limit, this loses up to five in ten
+million.  With ``exact``, no set is left out, and the shingles of all different
+texts are shuffled.
 """
 
 from __future__ import annotations
@@ -171,11 +173,12 @@ def _enough_marks(shared: Column, tested: Column, mask: Column) -> Column:
     return F.when(mask == 0, 100 * shared >= PERCENT * tested).otherwise(sampled)
 
 
-def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", exact: bool = False) -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id, the least id reachable over links.
 
     Null and empty texts have no shingles and link with nothing, not even each
-    other.  Rows with equal ids count as documents of their own.
+    other.  Rows with equal ids count as documents of their own.  ``exact`` also finds
+    the few links that the sampled shingles of step 1 miss.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     id_type = rows.schema[0].dataType.simpleString()
@@ -187,7 +190,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     able = materialize(marks.join(common, "mark").groupBy("set_key", "mask", "tested").agg(F.collect_set("mark").alias("marks"))
                        .where(_enough_marks(F.size(tested), F.col("tested"), F.col("mask"))))
     first = marked.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
-    sets = materialize(_whole_sets(rows, first.join(able.select("set_key"), "set_key")))
+    sets = materialize(_whole_sets(rows, first if exact else first.join(able.select("set_key"), "set_key")))
 
     near = _ranked(sets)
     leaders = _leaders(able.join(near.select("set_key"), "set_key"))

@@ -141,11 +141,12 @@ def _slopes(model: LanguageModel, data: np.ndarray, sizes: np.ndarray, labels: n
 
 
 def fit(texts: list[str], languages: list[str]) -> LanguageModel:
-    """Train on texts of known language; every language gives as many words."""
+    """Train on texts of known language; every language gives as many words, long ones in the pieces that are read at once."""
     names = sorted(set(languages))
     by_language: list[list[bytes]] = [[] for _ in names]
     for text, language in zip(texts, languages, strict=True):
-        by_language[names.index(language)] += [w for w in text.lower().encode().split() if any(b > 64 for b in w)]
+        words = [w for w in text.lower().encode("utf-8", "replace").split() if any(b > 64 for b in w)]
+        by_language[names.index(language)] += [w[at:at + PIECE] for w in words for at in range(0, len(w), PIECE)]
     rng = np.random.default_rng(1)
     words, labels = [], []
     for label, known in enumerate(by_language):

@@ -26,7 +26,7 @@ ACCEPT = 0.7
 SIZE, NONZERO, NEIGHBOURS, MIN_TEXTS = 64, 6, 2, 5
 HIDDEN, STEPS, RATE, DECAY = 32, 500, 0.01, 1e-3
 ROWS_AT_ONCE = 256
-#: Pairs of neighbours whose vectors are held at once.
+#: Pairs of neighbours, or tokens of a text, whose vectors are held at once.
 PAIRS_AT_ONCE = 100_000
 
 TOKEN = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+")
@@ -87,7 +87,10 @@ def frequent_tokens(texts: list[str]) -> list[str]:
 
 def pool(vectors: np.ndarray, ids: list[int] | np.ndarray) -> np.ndarray:
     """Mean vector of the tokens; a text without tokens is the zero vector."""
-    return vectors[ids].mean(axis=0) if len(ids) else np.zeros(vectors.shape[1], vectors.dtype)
+    total = np.zeros(vectors.shape[1])
+    for at in range(0, len(ids), PAIRS_AT_ONCE):
+        total += vectors[ids[at:at + PAIRS_AT_ONCE]].sum(axis=0)
+    return total / max(len(ids), 1)
 
 
 def word_vectors(texts: list[np.ndarray], size: int, rng: np.random.Generator) -> np.ndarray:

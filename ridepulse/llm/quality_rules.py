@@ -24,8 +24,8 @@ MAX_REPEATED_PERCENT = 50
 RATES = {"symbol_rate": 0.1, "repeat_rate": 0.1, "dup_line_rate": 0.2, "upper_rate": 0.1, "mean_word": 2.0}
 #: Quartile distances beyond the upper quartile at which a rate is an outlier.
 SPREADS = 3.0
-#: Groups with fewer rows use the limits of their language.
-MIN_GROUP = 100
+#: Rows of a group whose own limits weigh as much as those of its language; the more rows, the more its own weigh.
+EVEN_ROWS = 20
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -84,15 +84,15 @@ def _limit(sketch: Column, slack: float) -> Column:
 def learned_limits(rated: DataFrame) -> DataFrame:
     """One row per language and source with the upper limit of each rate.
 
-    Sketches per source are merged into those of the language, which serve
-    sources with few rows.
+    Sketches per source are merged into those of the language.  A source's limits lie between its
+    own and those of the language, nearer to its own the more rows it has.
     """
     sketches = materialize(rated.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(r).alias(r) for r in RATES]))
     languages = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(r).alias(f"lang_{r}") for r in RATES])
     joined = sketches.alias("s").join(languages.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
+    own = F.col("n") / (F.col("n") + EVEN_ROWS)
     return joined.select("s.lang", "s.source", *[
-        F.when(F.col("n") >= MIN_GROUP, _limit(F.col(r), slack)).otherwise(_limit(F.col(f"lang_{r}"), slack)).alias(f"max_{r}")
-        for r, slack in RATES.items()])
+        (own * _limit(F.col(r), slack) + (1 - own) * _limit(F.col(f"lang_{r}"), slack)).alias(f"max_{r}") for r, slack in RATES.items()])
 
 
 def apply_rules(docs: DataFrame, **columns: str) -> DataFrame:

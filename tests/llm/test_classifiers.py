@@ -78,18 +78,45 @@ def test_odd_and_no_rows(spark):
 
 
 def test_nearest_examples_match_all_cosines():
+    """Terms 0 to 3 stand in most examples, the others in few."""
     rng = np.random.default_rng(0)
     vectors = []
     for _ in range(700):
-        terms = rng.choice(20, rng.integers(0, 6), replace=False)
+        terms = np.union1d(rng.choice(4, rng.integers(0, 3), replace=False), rng.choice(np.arange(4, 400), rng.integers(0, 6), replace=False)).astype(int)
         weights = rng.random(len(terms)) + 0.1
-        vectors.append(dict(zip(terms.tolist(), (weights / np.linalg.norm(weights)).tolist(), strict=True)) if len(terms) else {})
-    index = toxicity.ExampleIndex.build(list(range(700)), [0] * 700, vectors, 20)
-    for query in vectors[:100]:
-        found, cosines = index.nearest(query, 15)
-        every = sorted((sum(w * v.get(t, 0) for t, w in query.items()) for v in vectors), reverse=True)[:15]
-        assert np.allclose(cosines, [c for c in every if c > 0])
-        assert np.allclose(cosines, [sum(w * vectors[index.ids[i]].get(t, 0) for t, w in query.items()) for i in found])
+        vectors.append((terms, weights / max(np.linalg.norm(weights), 1)))
+    index = toxicity.ExampleIndex.build(list(range(700)), [0] * 700, vectors, 400)
+    assert 0 < len(index.table) < 100
+    dense = np.zeros((700, 400))
+    for row, (terms, weights) in zip(dense, vectors, strict=True):
+        row[terms] = weights
+    for query, (found, cosines) in zip(dense, index.nearest(vectors, 15), strict=True):
+        every = np.sort(dense @ query)[::-1][:15]
+        assert np.allclose(cosines, every[every > 0], atol=1e-6)
+        assert np.allclose(cosines, dense[[index.ids[i] for i in found]] @ query, atol=1e-6)
+
+
+def test_every_text_with_a_known_word_has_neighbours(spark):
+    docs, labels, _ = corpus(spark)
+    odd = [(2000, None), (2001, ""), (2002, "12 ?!"), (2003, "neverseen"), (2004, docs.first().text.split()[0].upper())]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(odd, "doc_id long, text string"))
+    found = {r.doc_id: r for r in toxicity.score_texts(docs, labels).collect()}
+    assert {i for i, r in found.items() if not r.evidence} == {2000, 2001, 2002, 2003}
+    assert len({found[i].score for i in (2000, 2001, 2002, 2003)}) == 1
+
+
+def test_languages_differ_only_late_in_long_words():
+    """Scripts without spaces have whole sentences as words; here only their second half tells the language."""
+    texts = [(" ".join("same" * 6 + "".join(RNG.choices(WORDS[lang], k=8)) for _ in range(20)), lang) for lang in ("xx", "yy") * 40]
+    model = language_id.fit([t for t, _ in texts[:60]], [lang for _, lang in texts[:60]])
+    assert [lang for lang, _ in language_id.DocumentReader(model).read([t for t, _ in texts[60:]])] == [lang for _, lang in texts[60:]]
+
+
+def test_pooling_does_not_depend_on_the_block(monkeypatch):
+    vectors, ids = np.random.default_rng(2).random((50, 8)), np.arange(999) % 50
+    monkeypatch.setattr(quality_classifier, "PAIRS_AT_ONCE", 100)
+    assert np.allclose(quality_classifier.pool(vectors, ids), vectors[ids].mean(axis=0))
+    assert not quality_classifier.pool(vectors, []).any()
 
 
 def test_held_out_follows_the_checksum(spark):

@@ -38,6 +38,19 @@ def test_finds_short_questions_and_those_of_few_plain_words(spark):
     assert set(found(spark, rows, questions)) == {(i + more, i) for i in range(1, 5) for more in (0, 10)}
 
 
+def test_names_of_several_words_are_one_value(spark):
+    questions = [(1, "How many people live in New York if every third house there stands empty")]
+    rows = [(i, questions[0][1].replace("New York", name), 9) for i, name in enumerate(("New York", "Boston", "San Juan Capistrano", "Anna, Boston"))]
+    assert found(spark, rows, questions) == {(0, 1): 0, (1, 1): 1, (2, 1): 1}
+
+
+def test_questions_of_few_words_are_whole_sentences(spark):
+    questions = [(1, "Who won?"), (2, "Why"), (3, "Is 7 odd?")]
+    rows = [(1, f"{FILLER}. Who won? {FILLER}", 9), (2, f"{FILLER} who won the race and why {FILLER}", 9), (3, "why?", 9),
+            (4, f"{FILLER}\nIs 7 odd", 9), (5, "Is 9 odd?", 9)]
+    assert set(found(spark, rows, questions)) == {(1, 1), (3, 2), (4, 3)}
+
+
 def test_a_stock_phrase_is_no_question(spark):
     phrase = "which of the following is most likely to"
     questions = [(1, f"{phrase} happen when warm water meets cold air over a lake"), (2, f"{phrase} melt")]

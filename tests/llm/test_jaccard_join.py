@@ -65,7 +65,8 @@ def near_copies() -> list[tuple]:
 
 def test_components_match_brute_force(spark):
     rows = near_copies()
-    assert result(similar_components(spark.createDataFrame(rows, "doc_id long, text string"))) == brute(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert result(similar_components(docs)) == result(similar_components(docs, exact=True)) == brute(rows)
 
 
 def test_growing_versions_of_a_text(spark):
