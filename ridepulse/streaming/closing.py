@@ -7,9 +7,10 @@ the watermark passes the window's end, and marks those that come later.
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -23,6 +24,28 @@ _SETTLED = f"closes long, message_id long, {_MESSAGE}"
 _Settled = Row(*[field.split()[0] for field in _SETTLED.split(", ")])
 
 
+#: The setting for where queries keep state, and its only value that can hold the maps of `Settling`.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextlib.contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Start a query on `settle_messages` within this: it takes the store it needs, whatever the session's is.
+
+    A query copies the session's settings when it starts, so the session gets its own back.
+    """
+    previous = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, previous)
+
+
 class Settling(StatefulProcessor):
     """The messages of one part of one window.
 

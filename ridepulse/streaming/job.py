@@ -30,6 +30,7 @@ never the payloads of other messages.
 
 from __future__ import annotations
 
+import contextlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,7 @@ from ridepulse.operators import decode as D
 from ridepulse.operators import windows as W
 from ridepulse.operators.records import PICKUP, filter_status, is_kept, processing_stamp
 from ridepulse.sinks.tables import append_once, create_table, read_rows, table_schema
-from ridepulse.streaming.closing import settle_messages
+from ridepulse.streaming.closing import keyed_state, settle_messages
 from ridepulse.streaming.options import JobOptions, pin
 from ridepulse.streaming.source import deliver_once, envelope_stream, of_feed
 
@@ -129,7 +130,8 @@ def start_aggregates(spark: SparkSession, source: str | DataFrame, checkpoint: s
     writer = messages.writeStream.outputMode("append").foreachBatch(write).option(
         "checkpointLocation", f"{checkpoint}/windows"
     ).queryName(f"ride_windows_{options.job_id}")
-    return _trigger(writer, available_now, interval).start()
+    with keyed_state(spark) if targets.late_records else contextlib.nullcontext():
+        return _trigger(writer, available_now, interval).start()
 
 
 def start_records(spark: SparkSession, source: str | DataFrame, checkpoint: str, targets: Targets,

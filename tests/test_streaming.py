@@ -274,6 +274,26 @@ def test_messages_for_closed_windows_are_set_aside(spark, scratch):
     assert outcomes == {(7, "dropoff"): (2, 2, 0), (7, "pickup"): (5, 4, 1), (8, "pickup"): (2, 1, 1), (9, "dropoff"): (1, 1, 0)}
 
 
+def test_late_messages_are_set_aside_in_a_session_with_the_default_state_store(spark, scratch):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    previous = spark.conf.get(setting)
+    landing = Landing(spark, scratch)
+    late = os.path.join(scratch, "tables", "late_records")
+    targets = dataclasses.replace(make_targets(spark, os.path.join(scratch, "tables")), late_records=late)
+    T.create_table(spark, late, T.LATE_RECORDS_SCHEMA)
+    spark.conf.set(setting, default)
+    try:
+        for ids in ({1, 4}, {12}, {13}):
+            landing.land(ids)
+            run_aggregates(spark, landing, os.path.join(scratch, "cp"), targets, JobOptions(max_files_per_trigger=1))
+        assert spark.conf.get(setting) == default
+    finally:
+        spark.conf.set(setting, previous)
+    assert status_rows(spark, targets) == [("07:00:00", "pickup", 2)]
+    assert [r.message_id for r in T.read_rows(spark, late).collect()] == [13]
+
+
 def test_job_reads_a_streaming_frame(spark, scratch):
     landing = Landing(spark, scratch)
     targets = make_targets(spark, os.path.join(scratch, "tables"))
