@@ -8,8 +8,10 @@ the watermark passes the window's end, and marks those that come later.
 from __future__ import annotations
 
 import contextlib
+import sys
 from collections.abc import Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -85,6 +87,11 @@ class Settling(StatefulProcessor):
         pass
 
 
+# Ship this module's code with the query, so Python workers need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def settle_messages(kept: DataFrame, window_seconds: int, remember_seconds: float) -> DataFrame:
     """Each kept message once, with its ``window`` and whether it is ``late``.
 

@@ -7,12 +7,15 @@ All messages below are made up for the tests.
 from __future__ import annotations
 
 import dataclasses
+import io
 import json
 import os
+import pickle
 import uuid
 from datetime import datetime, timezone
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from ridepulse.operators import windows as W
@@ -20,6 +23,7 @@ from ridepulse.plans.feed import kept_records
 from ridepulse.sinks import tables as T
 from ridepulse.sources.messages import ENVELOPE_SCHEMA
 from ridepulse.streaming import job as J
+from ridepulse.streaming.closing import Settling
 from ridepulse.streaming.options import JobOptions, pin
 
 
@@ -294,6 +298,16 @@ def test_late_messages_are_set_aside_in_a_session_with_the_default_state_store(s
     assert [r.message_id for r in T.read_rows(spark, late).collect()] == [13]
 
 
+def test_late_messages_are_set_aside_by_workers_without_the_package():
+    class Worker(pickle.Unpickler):
+        def find_class(self, module, name):
+            if module.split(".")[0] == "ridepulse":
+                raise ModuleNotFoundError(module)
+            return super().find_class(module, name)
+
+    assert Worker(io.BytesIO(cloudpickle.dumps(Settling(1000)))).load().remember_ms == 1000
+
+
 def test_job_reads_a_streaming_frame(spark, scratch):
     landing = Landing(spark, scratch)
     targets = make_targets(spark, os.path.join(scratch, "tables"))
