@@ -249,8 +249,7 @@ def start_to_files(df: DataFrame, path: str, checkpoint: str, available_now: boo
                    interval: str = "30 seconds") -> StreamingQuery:
     """Append a stream to a Parquet folder through Spark's exactly-once file sink."""
     writer = df.writeStream.outputMode("append").format("parquet").option("path", path).option(
-        "checkpointLocation", checkpoint
-    )
+        "compression", "zstd").option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 

@@ -308,6 +308,15 @@ def test_late_messages_are_set_aside_by_workers_without_the_package():
     assert Worker(io.BytesIO(cloudpickle.dumps(Settling(1000)))).load().remember_ms == 1000
 
 
+def test_streamed_files_are_compressed_with_zstd(spark, scratch):
+    landing = Landing(spark, scratch)
+    landing.land({1, 2, 3})
+    out = os.path.join(scratch, "messages")
+    J.await_all(J.start_to_files(J.messages_stream(spark, landing.path, JobOptions()), out, os.path.join(scratch, "cp")))
+    written = spark.read.parquet(out)
+    assert written.count() == 3 and all(f.endswith(".zstd.parquet") for f in written.inputFiles())
+
+
 def test_job_reads_a_streaming_frame(spark, scratch):
     landing = Landing(spark, scratch)
     targets = make_targets(spark, os.path.join(scratch, "tables"))
