@@ -6,6 +6,9 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Whether Spark removes a query's shuffle files when it ends, instead of when the driver collects its garbage.
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, for data that several tasks or jobs read.
@@ -27,6 +30,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the session's checkpoint folder and read it back."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once into the session's checkpoint folder and read it back.
+
+    Nothing reads the shuffle files behind it again, so Spark removes them when the
+    rows are stored.  Operators of many steps then need the disk of one step at a time.
+    """
+    spark = df.sparkSession
+    shared_folder(spark)
+    before = spark.conf.get(REMOVE_SHUFFLES, "false")
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        once = df.select("*")  # a query keeps the setting that it was made with
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, before)
+    return once.checkpoint(eager=True)

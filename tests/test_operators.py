@@ -4,11 +4,14 @@ paths taken when a side is too large to broadcast."""
 from __future__ import annotations
 
 import random
+import time
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridepulse.operators import joins, quantiles
+from ridepulse.operators.lineage import REMOVE_SHUFFLES, materialize
 
 
 def percentile(values, p):
@@ -70,3 +73,21 @@ def test_interval_join_paths_agree(spark):
                       if e["sub"] == i["sub"] and (i["lo"] is None or e["t"] >= i["lo"])
                       and (i["hi"] is None or e["t"] < i["hi"]))
     assert broadcast == expected
+
+
+def shuffle_files(spark) -> set[str]:
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    setting = spark.conf.get(REMOVE_SHUFFLES)
+    before = shuffle_files(spark)
+    counts = spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count()
+    stored = materialize(counts)
+    until = time.monotonic() + 10
+    while (left := shuffle_files(spark) - before) and time.monotonic() < until:
+        time.sleep(0.1)  # Spark removes them in the background
+    assert not left
+    assert {tuple(r) for r in stored.collect()} == {tuple(r) for r in counts.collect()} == {(k, 100) for k in range(10)}
+    assert spark.conf.get(REMOVE_SHUFFLES) == setting
