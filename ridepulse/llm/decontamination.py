@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ridepulse.llm import bit_filter
 from ridepulse.llm import byte_words as bw
+from ridepulse.operators.batches import map_batches
 from ridepulse.operators.lineage import materialize
 from ridepulse.sources.tables import read_table
 
@@ -134,7 +135,7 @@ def template_windows(texts: DataFrame, id_col: str, text_col: str, only: np.ndar
                          pa.array(hashes[found].view(np.int64)), *words], ["id", "position", "total", "size", "exact", "window", "own", "template"])
 
     rows = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(windows, f"id {rows.schema[0].dataType.simpleString()}, position long, total long, size int, exact boolean, window long, "
+    return map_batches(rows, windows, f"id {rows.schema[0].dataType.simpleString()}, position long, total long, size int, exact boolean, window long, "
                                     "own array<long>, template array<long>")
 
 

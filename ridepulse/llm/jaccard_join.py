@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from ridepulse.llm import bit_filter
 from ridepulse.llm import byte_words as bw
 from ridepulse.llm.components import connected_components
+from ridepulse.operators.batches import map_batches
 from ridepulse.operators.lineage import materialize
 from ridepulse.sources.tables import read_table
 
@@ -111,7 +112,7 @@ def _whole_sets(rows: DataFrame, first: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([_set_key(s) for s in sets], pa.int64()), lists], ["set_key", "shingles"])
 
     hashed = rows.select(F.xxhash64("doc_id").alias("id"), "text")
-    return hashed.mapInArrow(read, "set_key long, shingles array<long>").join(first.select("set_key"), "set_key").dropDuplicates(["set_key"])
+    return map_batches(hashed, read, "set_key long, shingles array<long>").join(first.select("set_key"), "set_key").dropDuplicates(["set_key"])
 
 
 def _is_link(both: np.ndarray | int, x: int, y: np.ndarray | int) -> np.ndarray | bool:
@@ -182,8 +183,8 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     id_type = rows.schema[0].dataType.simpleString()
-    marked = materialize(rows.mapInArrow(
-        _mark_sets, f"doc_id {id_type}, n_shingles long, set_key long, mask long, tested long, marks array<long>"))
+    marked = materialize(map_batches(
+        rows, _mark_sets, f"doc_id {id_type}, n_shingles long, set_key long, mask long, tested long, marks array<long>"))
     marks = marked.select("set_key", "mask", "tested", F.explode("marks").alias("mark"))
     common = marks.groupBy("mark").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low < high").select("mark")
     tested = F.filter("marks", lambda m: m.bitwiseAND(F.col("mask")) == 0)
@@ -213,7 +214,7 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose whole sets are similar enough."""
     one = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x"))
     other = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "x", "y").mapInArrow(_linked, "a long, b long")
+    return map_batches(pairs.join(one, "a").join(other, "b").select("a", "b", "x", "y"), _linked, "a long, b long")
 
 
 def _ranked(sets: DataFrame) -> DataFrame:
@@ -258,7 +259,7 @@ def _links_between(near: DataFrame, sets: DataFrame, groups: DataFrame) -> DataF
              .groupBy("in_grp", "in_part", F.pmod(F.xxhash64("set_key", F.lit(1)), F.col("blocks")).alias("block")).agg(F.collect_list("row").alias("asking")))
     members = (whole.join(blocks, (F.col("grp") == F.col("in_grp")) & (F.col("part") == F.col("in_part")), "left_semi")
                .groupBy(F.col("grp").alias("in_grp"), F.col("part").alias("in_part")).agg(F.collect_list("row").alias("members")))
-    return asked.join(members, ["in_grp", "in_part"]).select("asking", "members").mapInArrow(_open_parts, "a long, b long")
+    return map_batches(asked.join(members, ["in_grp", "in_part"]).select("asking", "members"), _open_parts, "a long, b long")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

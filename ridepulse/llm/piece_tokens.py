@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridepulse.operators.batches import map_batches
 from ridepulse.sources.tables import read_table
 
 MODEL_NAME = "piece_bpe_32k.model"
@@ -87,7 +88,7 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
                     ["doc_id", "ids", "n_tokens", "decoded"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(encode, f"doc_id {rows.schema[0].dataType.simpleString()}, ids string, n_tokens long, decoded string")
+    return map_batches(rows, encode, f"doc_id {rows.schema[0].dataType.simpleString()}, ids string, n_tokens long, decoded string")
 
 
 def token_digests(docs: DataFrame, model: bytes) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ridepulse.llm import byte_words as bw
 from ridepulse.llm.samples import held_out, labelled_texts
+from ridepulse.operators.batches import map_batches
 from ridepulse.sources.tables import read_table
 
 SAMPLE_ROWS = 4000
@@ -124,7 +125,7 @@ def text_frequency(texts: DataFrame, vocabulary: Broadcast) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(texts[held])], ["term", "texts"])
 
     # One row per word, and the words come from the bounded sample.
-    counted = texts.select("text").mapInArrow(count, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts")).toArrow()
+    counted = map_batches(texts.select("text"), count, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts")).toArrow()
     frequency = np.zeros(size)
     frequency[counted["term"].to_numpy()] = counted["texts"].to_numpy()
     return frequency
@@ -287,7 +288,7 @@ def score_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
                 ["doc_id", "score", "evidence"])
 
     id_type = texts.schema[0].dataType.simpleString()
-    scored = texts.mapInArrow(judge, f"doc_id {id_type}, score double, evidence array<{id_type}>")
+    scored = map_batches(texts, judge, f"doc_id {id_type}, score double, evidence array<{id_type}>")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= REJECT).cast("int").alias("predicted"), "evidence")
 
 

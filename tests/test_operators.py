@@ -7,10 +7,12 @@ import random
 import time
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ridepulse.operators import joins, quantiles
+from ridepulse.operators.batches import BATCH_SIZE, map_batches
 from ridepulse.operators.lineage import REMOVE_SHUFFLES, materialize
 
 
@@ -91,3 +93,21 @@ def test_stored_steps_leave_no_shuffle_files(spark):
     assert not left
     assert {tuple(r) for r in stored.collect()} == {tuple(r) for r in counts.collect()} == {(k, 100) for k in range(10)}
     assert spark.conf.get(REMOVE_SHUFFLES) == setting
+
+
+def test_batches_of_long_rows_are_small(spark):
+    def batch_sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]})
+
+    texts = spark.range(0, 6000, 1, 1).select(F.repeat(F.lit("x"), 4000).alias("text"))
+    before = spark.conf.get(BATCH_SIZE)
+    try:
+        spark.conf.unset(BATCH_SIZE)
+        sizes = [r.bytes for r in map_batches(texts, batch_sizes, "bytes long").collect()]
+        assert sum(sizes) >= 6000 * 4000
+        assert max(sizes) < 9_000_000
+        spark.conf.set(BATCH_SIZE, "1m")
+        assert max(r.bytes for r in map_batches(texts, batch_sizes, "bytes long").collect()) < 1_100_000
+    finally:
+        spark.conf.set(BATCH_SIZE, before)
